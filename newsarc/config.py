@@ -1,0 +1,11 @@
+"""Limits that decide how lookups are joined.
+
+A lookup is broadcast only after its row count has been checked against
+``BROADCAST_MAX_ROWS``; larger lookups fall back to a shuffle join.  Driver-side
+collections (the per-language search patterns) are checked against
+``DRIVER_MAX_ROWS`` before they are collected.
+"""
+
+BROADCAST_MAX_ROWS = 1_000_000
+DRIVER_MAX_ROWS = 10_000
+DRIVER_MAX_PATTERN_CHARS = 4_000_000
