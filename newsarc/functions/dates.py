@@ -54,13 +54,13 @@ def lenient_month(col: Column | str) -> Column:
 def strict_date(col: Column | str) -> Column:
     """``yyyy-MM-dd`` with two-digit month and day and a real date, else NULL."""
     c = _c(col)
-    return F.when(c.rlike(STRICT_DATE_SHAPE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(STRICT_DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def repaired_date(col: Column | str) -> Column:
     """``yyyy-M-d`` with one- or two-digit month and day and a real date, else NULL."""
     c = _c(col)
-    return F.when(c.rlike(REPAIRED_DATE_SHAPE), F.try_to_date(c, F.lit("yyyy-M-d")))
+    return F.when(c.rlike(REPAIRED_DATE_SHAPE), F.try_to_date(c, "yyyy-M-d"))
 
 
 def pad_date_day(col: Column | str) -> Column:
