@@ -37,3 +37,56 @@ def language_pattern(terms: Column, mode: str = "ascii") -> Column:
         raise ValueError(f"unknown matching mode {mode!r}; use one of {MODES}")
     alts = F.transform(terms, lambda t: term_alternative(t, mode))
     return F.concat(F.lit(_PREFIX[mode]), F.array_join(alts, "|"))
+
+
+# Characters with a meaning in Java regular expressions, and quantifiers.
+_SPECIAL = set("\\^$.|?*+()[]{}")
+_QUANTIFIERS = set("?*+{")
+
+
+def _literal_prefix(term: str, mode: str) -> str:
+    """The leading characters that every match of the term must start with."""
+    if mode == "whole_words":
+        return term
+    if "|" in term:
+        return ""
+    out = []
+    for i, ch in enumerate(term):
+        if ch in _SPECIAL or (i + 1 < len(term) and term[i + 1] in _QUANTIFIERS):
+            break
+        out.append(ch)
+    return "".join(out)
+
+
+def _char_class(chars) -> str:
+    return "[" + "".join("\\" + c if c in "\\^-[]&" else c for c in sorted(set(chars))) + "]"
+
+
+def guarded_pattern(terms: list[str], mode: str = "ascii", guard_len: int = 3) -> str:
+    """A pattern that matches exactly when :func:`language_pattern` does, but faster.
+
+    Java tries every alternative at every position of the text.  Terms whose first
+    ``guard_len`` characters are literal are grouped behind a lookahead of
+    character classes built from those characters; the lookahead is a necessary
+    condition for any of them to match, so the alternation runs only at candidate
+    positions.  The other terms stay plain alternatives.  Whether the text contains
+    a match is unchanged (the search only asks whether one exists).
+    """
+    if mode not in MODES:
+        raise ValueError(f"unknown matching mode {mode!r}; use one of {MODES}")
+    def alt(t):
+        if mode == "whole_words":
+            quoted = "\\Q" + t.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+            return "(?<![\\p{L}\\p{N}])(" + quoted + ")(?![\\p{L}\\p{N}])"
+        return "(" + t + ")"
+    prefixes = {t: _literal_prefix(t, mode) for t in terms}
+    guarded = [t for t in terms if len(prefixes[t]) >= guard_len]
+    plain = [t for t in terms if len(prefixes[t]) < guard_len]
+    parts = []
+    if guarded:
+        look = "".join(_char_class(prefixes[t][i] for t in guarded) for i in range(guard_len))
+        if mode == "whole_words":
+            look = "(?<![\\p{L}\\p{N}])" + look
+        parts.append("(?=" + look + ")(?:" + "|".join(alt(t) for t in guarded) + ")")
+    parts += [alt(t) for t in plain]
+    return _PREFIX[mode] + "(?:" + "|".join(parts) + ")"

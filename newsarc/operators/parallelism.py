@@ -1,0 +1,20 @@
+"""Spreading CPU-heavy row work over the available cores.
+
+Regular-expression and tokenising steps cost far more per row than reading the row.
+When a scan yields fewer splits than the cluster has cores (a few large Parquet row
+groups), those steps would run on a few cores only.  :func:`spread_for_cpu` then
+hash-partitions the rows over the cores first.  On a large input, where splits far
+outnumber cores, it changes nothing and adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))

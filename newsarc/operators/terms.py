@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsarc import config
-from newsarc.functions.patterns import language_pattern, term_alternative
+from newsarc.functions.patterns import guarded_pattern, language_pattern, term_alternative
 from newsarc.operators.joins import bounded_broadcast
 from newsarc.operators.lexicon import normalize_terms
+from newsarc.operators.parallelism import spread_for_cpu
 
 
 def build_term_patterns(terms: DataFrame, mode: str = "ascii") -> DataFrame:
@@ -43,11 +44,19 @@ def _collect_bounded(df: DataFrame, what: str) -> list:
     return rows
 
 
-def _pattern_chain(rows, language: Column, text: Column) -> Column:
+def _language_terms(terms: DataFrame) -> list:
+    grouped = normalize_terms(terms).groupBy("language").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    rows = _collect_bounded(grouped, "term lexicon")
+    if sum(len(t) for r in rows for t in r["terms"]) > config.DRIVER_MAX_PATTERN_CHARS:
+        return []
+    return rows
+
+
+def _pattern_chain(patterns: dict, language: Column, text: Column) -> Column:
     expr = None
-    for r in rows:
-        hit = F.coalesce(text.rlike(r["pattern"]), F.lit(False))
-        expr = F.when(language == r["language"], hit) if expr is None else expr.when(language == r["language"], hit)
+    for lang, pattern in patterns.items():
+        hit = F.coalesce(text.rlike(pattern), F.lit(False))
+        expr = F.when(language == lang, hit) if expr is None else expr.when(language == lang, hit)
     return F.lit(False) if expr is None else expr.otherwise(F.lit(False))
 
 
@@ -56,15 +65,16 @@ def with_term_match(articles: DataFrame, terms: DataFrame, mode: str = "ascii",
     """Add ``is_match``: the text contains a term of the article's own language.
 
     Rows whose language has no terms are dropped unless ``keep_all_languages``; a
-    NULL text or language never matches.
+    NULL text or language never matches.  Each language's terms become one literal,
+    guarded pattern (:func:`~newsarc.functions.patterns.guarded_pattern`).
     """
-    patterns = build_term_patterns(terms, mode).select("language", "pattern")
-    rows = _collect_bounded(patterns, "term patterns")
-    if sum(len(r["pattern"]) for r in rows) <= config.DRIVER_MAX_PATTERN_CHARS:
-        langs = [r["language"] for r in rows]
-        df = articles if keep_all_languages else articles.where(F.col("language").isin(langs))
-        return df.withColumn("is_match", _pattern_chain(rows, F.col("language"), F.col("plain_text")))
-    side = bounded_broadcast(patterns.withColumnRenamed("language", "_pl"))
+    rows = _language_terms(terms)
+    if rows:
+        patterns = {r["language"]: guarded_pattern(r["terms"], mode) for r in rows}
+        df = articles if keep_all_languages else articles.where(F.col("language").isin(list(patterns)))
+        return spread_for_cpu(df).withColumn("is_match", _pattern_chain(patterns, F.col("language"), F.col("plain_text")))
+    patterns_df = build_term_patterns(terms, mode).select(F.col("language").alias("_pl"), "pattern")
+    side = bounded_broadcast(patterns_df)
     how = "left" if keep_all_languages else "inner"
     joined = articles.join(side, articles["language"] == side["_pl"], how)
     hit = F.coalesce(F.regexp_like(F.col("plain_text"), F.col("pattern")), F.lit(False))
@@ -74,27 +84,25 @@ def with_term_match(articles: DataFrame, terms: DataFrame, mode: str = "ascii",
 def with_matched_terms(articles: DataFrame, terms: DataFrame, mode: str = "ascii") -> DataFrame:
     """Add ``matched_terms``: the distinct terms of the article's language found in its text.
 
-    Every (language, term) pair is its own literal pattern, so each is compiled once
-    per task.  Rows of languages without terms are dropped.
+    The language's guarded pattern is tested first; only texts that contain some
+    term are then tested term by term, each term being its own literal pattern.
+    Rows of languages without terms are dropped.
     """
-    pairs = _collect_bounded(
-        normalize_terms(terms).groupBy("language").agg(F.sort_array(F.collect_set("term")).alias("terms")),
-        "term lexicon")
-    if sum(len(t) for r in pairs for t in r["terms"]) > config.DRIVER_MAX_PATTERN_CHARS:
+    rows = _language_terms(terms)
+    if not rows and normalize_terms(terms).limit(1).count() > 0:
         raise OverflowError("term lexicon too large to test term by term")
     flags = "(?iu)" if mode == "unicode" else "(?i)"
     text = F.col("plain_text")
     expr = None
-    for r in pairs:
-        tests = []
-        for t in r["terms"]:
-            alt = _literal_alternative(t, mode)
-            tests.append(F.when(F.coalesce(text.rlike(flags + alt), F.lit(False)), F.lit(t)))
-        found = F.array_compact(F.array(*tests))
+    for r in rows:
+        tests = [F.when(F.coalesce(text.rlike(flags + _literal_alternative(t, mode)), F.lit(False)), F.lit(t))
+                 for t in r["terms"]]
+        any_hit = F.coalesce(text.rlike(guarded_pattern(r["terms"], mode)), F.lit(False))
+        found = F.when(any_hit, F.array_compact(F.array(*tests))).otherwise(F.array().cast("array<string>"))
         cond = F.col("language") == r["language"]
         expr = F.when(cond, found) if expr is None else expr.when(cond, found)
-    langs = [r["language"] for r in pairs]
-    return (articles.where(F.col("language").isin(langs))
+    langs = [r["language"] for r in rows]
+    return (spread_for_cpu(articles.where(F.col("language").isin(langs)))
             .withColumn("matched_terms", expr if expr is not None else F.array().cast("array<string>")))
 
 
