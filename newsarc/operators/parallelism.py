@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
