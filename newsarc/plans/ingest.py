@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from newsarc.functions.dates import lenient_month
 from newsarc.operators.joins import bounded_broadcast
+from newsarc.plans.sql_parts import LENIENT_MONTH, fill
 from newsarc.session import new_work_dir
 from newsarc.sources import tables
 from newsarc.sources.listing import parse_listing, shard_year
@@ -273,3 +274,9 @@ SELECT requested_url, arg_max(article_id, (crawl_ts, article_id)) AS article_id,
        arg_max(archive_year, (crawl_ts, article_id)) AS archive_year, arg_max(shard, (crawl_ts, article_id)) AS shard
 FROM news_articles WHERE shard IN (SELECT file_name FROM shards) GROUP BY requested_url
 """
+
+INCREMENTAL_MONTHLY_COUNTS_SQL = f"""
+WITH {_LISTED}
+SELECT CAST({fill(LENIENT_MONTH, x='published_date')} AS INTEGER) AS month, language, count(*) AS total_article_count
+FROM news_articles WHERE shard IN (SELECT file_name FROM shards) GROUP BY ALL
+"""
