@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 from newsarc import config
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(lookup: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS,
+                      bound: DataFrame | None = None) -> DataFrame:
     """Mark ``lookup`` for broadcast if it has at most ``max_rows`` rows.
 
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap on a
-    large table.
+    ``bound`` may name a table with at least as many rows as ``lookup`` (the raw
+    table a lookup was reduced from); counting a stored table is answered from file
+    metadata and is cheaper than computing the lookup.
     """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+    measured = bound if bound is not None else lookup
+    if measured.count() <= max_rows:
         return F.broadcast(lookup)
     return lookup
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
-                how: str = "inner", max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+                how: str = "inner", max_rows: int = config.BROADCAST_MAX_ROWS,
+                bound: DataFrame | None = None) -> DataFrame:
     """Equi-join ``df`` to a lookup keyed by ``right_key``; the lookup key column is dropped."""
-    side = bounded_broadcast(lookup, max_rows)
+    side = bounded_broadcast(lookup, max_rows, bound)
     return df.join(side, df[left_key] == side[right_key], how).drop(side[right_key])

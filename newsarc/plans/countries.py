@@ -23,7 +23,7 @@ def with_country(df: DataFrame, countries: DataFrame, how: str = "inner") -> Dat
     """Add ``country`` from the publisher suffix; ``inner`` drops unmapped rows."""
     keyed = df.withColumn("_domain", publisher_suffix("publisher"))
     lookup = normalize_country_lookup(countries).withColumnRenamed("domain", "_cd")
-    return join_lookup(keyed, lookup, "_domain", "_cd", how).drop("_domain")
+    return join_lookup(keyed, lookup, "_domain", "_cd", how, bound=countries).drop("_domain")
 
 
 def top_countries_per_year(articles: DataFrame, countries: DataFrame, k: int = 5) -> DataFrame:
@@ -48,7 +48,7 @@ def publisher_suffix_coverage(articles: DataFrame, countries: DataFrame) -> Data
     counted = (articles.select(publisher_suffix("publisher").alias("suffix"))
                .groupBy("suffix").agg(F.count(F.lit(1)).alias("articles")))
     lookup = normalize_country_lookup(countries).withColumnRenamed("domain", "_cd")
-    return join_lookup(counted, lookup, "suffix", "_cd", "left").select("suffix", "articles", "country")
+    return join_lookup(counted, lookup, "suffix", "_cd", "left", bound=countries).select("suffix", "articles", "country")
 
 
 def publisher_suffix_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def match_gender(df: DataFrame, names: DataFrame, how: str = "inner") -> DataFra
     """
     lexicon = dedup_name_lexicon(names).select(F.col("name"), F.col("gender"))
     joined = join_lookup(df, lexicon.withColumnRenamed("name", "_lex_name").withColumn("name", F.col("_lex_name")),
-                         "first_name", "_lex_name", how)
+                         "first_name", "_lex_name", how, bound=names)
     return joined
 
 
@@ -83,7 +83,7 @@ def unmatched_first_names(articles: DataFrame, names: DataFrame) -> DataFrame:
     """``(archive_year, first_name)``: distinct first names no lexicon name equals."""
     firsts = bylines(articles.select("archive_year", "author"), "archive_year").select("archive_year", "first_name")
     known = lexicon_names(names).withColumnRenamed("name", "_lex_name")
-    return (join_lookup(firsts, known, "first_name", "_lex_name", "left_anti")
+    return (join_lookup(firsts, known, "first_name", "_lex_name", "left_anti", bound=names)
             .distinct())
 
 
@@ -236,7 +236,7 @@ def unmatched_name_frequency(articles: DataFrame, names: DataFrame) -> DataFrame
     """``(first_name, articles, years, example)`` for first names missing from the lexicon."""
     firsts = bylines(articles.select("archive_year", "author"), "archive_year")
     known = lexicon_names(names).withColumnRenamed("name", "_lex_name")
-    missing = join_lookup(firsts, known, "first_name", "_lex_name", "left_anti")
+    missing = join_lookup(firsts, known, "first_name", "_lex_name", "left_anti", bound=names)
     return (missing.groupBy("first_name")
             .agg(F.count(F.lit(1)).alias("articles"), F.count_distinct("archive_year").alias("years"),
                  F.min("author").alias("example")))

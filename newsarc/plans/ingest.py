@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsarc import config
 from newsarc.functions.dates import lenient_month
 from newsarc.operators.joins import bounded_broadcast
 from newsarc.plans.sql_parts import LENIENT_MONTH, fill
@@ -36,8 +37,10 @@ def select_shards(listed: DataFrame, only: Iterable[str] | None = None, start_at
     """
     spark = listed.sparkSession
     if only is not None:
-        names = spark.createDataFrame([(n,) for n in set(only)], "file_name string")
-        return listed.join(bounded_broadcast(names), "file_name", "left_semi")
+        wanted = sorted(set(only))
+        names = spark.createDataFrame([(n,) for n in wanted], "file_name string")
+        side = F.broadcast(names) if len(wanted) <= config.BROADCAST_MAX_ROWS else names
+        return listed.join(side, "file_name", "left_semi")
     if start_at is not None:
         hit = listed.where(F.col("file_name") == start_at).select("position").first()
         if hit is None:
@@ -47,8 +50,7 @@ def select_shards(listed: DataFrame, only: Iterable[str] | None = None, start_at
 
 
 def _shard_rows(articles: DataFrame, selected: DataFrame, year: int | None) -> DataFrame:
-    names = bounded_broadcast(selected.select(F.col("file_name").alias("shard"),
-                                              F.col("target_year").alias("_year")))
+    names = selected.select(F.col("file_name").alias("shard"), F.col("target_year").alias("_year"))
     rows = articles.drop("archive_year").join(names, "shard")
     return rows.withColumnRenamed("_year", "archive_year")
 
@@ -81,7 +83,7 @@ def load_report(spark: SparkSession, target: str, selected: DataFrame) -> DataFr
     if archive is None:
         counts = keys.withColumn("rows", F.lit(0).cast("long")).limit(0)
     else:
-        counts = (archive.join(bounded_broadcast(keys), ["archive_year", "shard"], "left_semi")
+        counts = (archive.join(keys, ["archive_year", "shard"], "left_semi")
                   .groupBy("archive_year", "shard").agg(F.count(F.lit(1)).alias("rows")))
     return (keys.join(counts, ["archive_year", "shard"], "left")
             .groupBy("archive_year")
@@ -102,9 +104,10 @@ def ingest_archive(articles: DataFrame, listing: DataFrame, target: str, only: I
     listed = parse_listing(listing)
     chosen = select_shards(listed, only, start_at)
     target_year = F.lit(year).cast("int") if year is not None else shard_year(F.col("file_name"))
-    selected = spark.createDataFrame(
-        chosen.select("file_name", target_year.alias("target_year")).collect(),
-        "file_name string, target_year int")
+    picked = chosen.select("file_name", target_year.alias("target_year")).collect()
+    selected = spark.createDataFrame(picked, "file_name string, target_year int")
+    if len(picked) <= config.BROADCAST_MAX_ROWS:
+        selected = F.broadcast(selected)
     write_shards(_shard_rows(articles, selected, year), target)
     return load_report(spark, target, selected)
 

@@ -13,14 +13,30 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsarc import schemas
+
+# Declared schemas of the tables of a tables folder; reading with them skips schema
+# inference from file footers.
+DECLARED = {
+    "news_articles": schemas.ARTICLES,
+    "name_genders": schemas.NAME_LEXICON,
+    "country_domains": schemas.COUNTRY_LOOKUP,
+    "term_lexicon": schemas.TERM_LEXICON,
+    "glossary_pages": schemas.GLOSSARY_PAGES,
+    "listing_pages": schemas.LISTING_PAGES,
+}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of a tables folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one table of a tables folder, with its declared schema when it has one."""
+    reader = spark.read
+    if name in DECLARED:
+        reader = reader.schema(DECLARED[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
