@@ -88,10 +88,11 @@ def article_validation_quarantine_job(spark: SparkSession, tables_dir: str) -> D
 def write_validation(articles: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Write usable rows (each distinct row once) and quarantined rows with their reasons.
 
-    The rows are tagged once; both tables are written from the same tagged rows,
-    so the input is read twice but never collected.
+    The de-duplicated, tagged rows are checkpointed once to the session's checkpoint
+    folder, and both tables are written from that copy, so the de-duplicating
+    shuffle runs once.
     """
-    tagged = articles.dropDuplicates().withColumn("reasons", validation_reasons())
+    tagged = articles.dropDuplicates().withColumn("reasons", validation_reasons()).checkpoint()
     tagged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(valid_path)
     tagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
 
