@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments for the reference queries that the tests run.
+"""DuckDB SQL fragments for the SQL restatements that the tests compare the analyses with.
 
 Each fragment is a template over ``{x}``, the column it reads, and restates one of
 the archive's readings in DuckDB's dialect.
