@@ -5,6 +5,8 @@ Three matching modes are supported:
 * ``ascii`` (default): each term is a Java regular expression, searched anywhere,
   ignoring case for ASCII letters only (``(?i)``).
 * ``unicode``: the same, ignoring case in every script (``(?iu)``).
+* ``literal``: each term is literal text (no pattern characters), found anywhere;
+  ASCII letters compare without case.
 * ``whole_words``: each term is literal text that must stand between characters that
   are not Unicode letters or digits; ASCII letters compare without case.
 """
@@ -14,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MODES = ("ascii", "unicode", "whole_words")
+MODES = ("ascii", "unicode", "literal", "whole_words")
 
-_PREFIX = {"ascii": "(?i)", "unicode": "(?iu)", "whole_words": "(?i)"}
+_PREFIX = {"ascii": "(?i)", "unicode": "(?iu)", "literal": "(?i)", "whole_words": "(?i)"}
 
 
 def quote_literal(term: Column) -> Column:
@@ -28,6 +30,8 @@ def term_alternative(term: Column, mode: str = "ascii") -> Column:
     """One term as a parenthesised alternative of the language pattern."""
     if mode == "whole_words":
         return F.concat(F.lit(r"(?<![\p{L}\p{N}])("), quote_literal(term), F.lit(r")(?![\p{L}\p{N}])"))
+    if mode == "literal":
+        return F.concat(F.lit("("), quote_literal(term), F.lit(")"))
     return F.concat(F.lit("("), term, F.lit(")"))
 
 
@@ -46,7 +50,7 @@ _QUANTIFIERS = set("?*+{")
 
 def _literal_prefix(term: str, mode: str) -> str:
     """The leading characters that every match of the term must start with."""
-    if mode == "whole_words":
+    if mode in ("whole_words", "literal"):
         return term
     if "|" in term:
         return ""
@@ -75,9 +79,11 @@ def guarded_pattern(terms: list[str], mode: str = "ascii", guard_len: int = 3) -
     if mode not in MODES:
         raise ValueError(f"unknown matching mode {mode!r}; use one of {MODES}")
     def alt(t):
+        quoted = "\\Q" + t.replace("\\E", "\\E\\\\E\\Q") + "\\E"
         if mode == "whole_words":
-            quoted = "\\Q" + t.replace("\\E", "\\E\\\\E\\Q") + "\\E"
             return "(?<![\\p{L}\\p{N}])(" + quoted + ")(?![\\p{L}\\p{N}])"
+        if mode == "literal":
+            return "(" + quoted + ")"
         return "(" + t + ")"
     prefixes = {t: _literal_prefix(t, mode) for t in terms}
     guarded = [t for t in terms if len(prefixes[t]) >= guard_len]

@@ -107,9 +107,11 @@ def with_matched_terms(articles: DataFrame, terms: DataFrame, mode: str = "ascii
 
 
 def _literal_alternative(term: str, mode: str) -> str:
+    quoted = r"\Q" + term.replace(r"\E", r"\E\\E\Q") + r"\E"
     if mode == "whole_words":
-        quoted = r"\Q" + term.replace(r"\E", r"\E\\E\Q") + r"\E"
         return r"(?<![\p{L}\p{N}])(" + quoted + r")(?![\p{L}\p{N}])"
+    if mode == "literal":
+        return "(" + quoted + ")"
     return "(" + term + ")"
 
 
