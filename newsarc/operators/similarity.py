@@ -2,7 +2,9 @@
 
 The pipeline is the standard one for finding similar documents at scale:
 
-1. Each text becomes the set of its 5-word shingles (hashed to 64 bits).
+1. Each text becomes the set of its 5-word shingles (hashed to 64 bits); word
+   extraction is a built-in expression, the run hashing and MinHash signatures are
+   small vectorised numpy helpers applied per Arrow batch.
 2. Units with identical shingle sets are collapsed to one representative (the
    smallest ``article_id``).  A group of exact copies, however large, then costs one
    row in the later steps; its own pairs all have similarity 1.
@@ -17,6 +19,8 @@ The pipeline is the standard one for finding similar documents at scale:
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,30 +34,63 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), lambda w: F.xxhash64(F.lower(w)))
 
 
-def shingle_set(word_hash_array: Column, k: int = SHINGLE_WORDS) -> Column:
-    """Distinct 64-bit hashes of the runs of ``k`` consecutive words; NULL under ``k`` words.
+def shingle_hashes(col: Column, k: int = SHINGLE_WORDS) -> Column:
+    """Sorted distinct hashes of every run of ``k`` consecutive word hashes; NULL under ``k`` words.
 
-    A run's hash chains the hashes of its words in order.  The runs are built by
-    zipping the word-hash array with its shifted copies, so every array is computed
-    once per text and no run text is materialised.
+    A small vectorised helper applied per Arrow batch.  It is defined as a closure
+    so that it is shipped to the Python workers by value.
     """
-    n = F.size(word_hash_array)
-    runs = word_hash_array
-    for shift in range(1, k):
-        runs = F.zip_with(runs, F.slice(word_hash_array, shift + 1, n), lambda x, y: F.xxhash64(x, y))
-    kept = F.slice(runs, 1, F.greatest(n - k + 1, F.lit(1)))
-    return F.when(n >= k, F.array_sort(F.array_distinct(kept)))
+    multiplier = np.uint64(1099511628211)
+
+    def run_hashes(hashes: pd.Series) -> pd.Series:
+        out = []
+        for arr in hashes:
+            w = np.asarray(arr if arr is not None else [], dtype=np.int64).view(np.uint64)
+            if len(w) < k:
+                out.append(None)
+                continue
+            n = len(w) - k + 1
+            h = np.zeros(n, dtype=np.uint64)
+            for j in range(k):
+                h = h * multiplier + w[j:j + n]
+            out.append(np.unique(h).view(np.int64))
+        return pd.Series(out)
+
+    return F.pandas_udf(run_hashes, "array<bigint>")(col)
+
+
+def minhash_signature(col: Column, num_hashes: int = BANDS * ROWS_PER_BAND, seed: int = 20240131) -> Column:
+    """MinHash signature of a set of 64-bit hashes.
+
+    Hash function i is ``a_i * x + b_i`` modulo 2**64 with ``a_i`` odd (a bijection of
+    the 64-bit values); the signature holds each function's minimum over the set.
+    A small vectorised helper applied per Arrow batch, shipped to the workers as a
+    closure.
+    """
+    rng = np.random.default_rng(seed)
+    mult = rng.integers(0, 2**63, size=num_hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    add = rng.integers(0, 2**63, size=num_hashes, dtype=np.uint64)
+
+    def signature(shingles: pd.Series) -> pd.Series:
+        out = []
+        for arr in shingles:
+            x = np.asarray(arr, dtype=np.int64).view(np.uint64)
+            out.append((x[:, None] * mult[None, :] + add[None, :]).min(axis=0).view(np.int64))
+        return pd.Series(out)
+
+    return F.pandas_udf(signature, "array<bigint>")(col)
 
 
 def unit_shingles(articles: DataFrame) -> DataFrame:
     """``(article_id, sh)`` for distinct articles whose text has at least ``k`` words.
 
-    Words are hashed where the text is read, so the shuffle that keeps one row per
-    ``article_id`` moves word hashes instead of texts.
+    Words are hashed where the text is read (built-in expressions), so the shuffle
+    that keeps one row per ``article_id`` moves word hashes instead of texts; the
+    runs of consecutive word hashes are then combined in vectorised batches.
     """
     return (articles.select("article_id", word_hashes(F.col("plain_text")).alias("wh"))
             .dropDuplicates(["article_id"])
-            .select("article_id", shingle_set(F.col("wh")).alias("sh"))
+            .select("article_id", shingle_hashes(F.col("wh")).alias("sh"))
             .where(F.col("sh").isNotNull()))
 
 
@@ -75,10 +112,7 @@ def collapse_identical(units: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def minhash_bands(reps: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
     """``(rep, band, bucket)``: one row per band of each representative's MinHash signature."""
-    n = bands * rows
-    sig = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                      lambda j: F.array_min(F.transform("sh", lambda s: F.xxhash64(s, j))))
-    signed = reps.select("rep", sig.alias("sig"))
+    signed = reps.select("rep", minhash_signature(F.col("sh")).alias("sig"))
     return signed.select("rep", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
@@ -103,8 +137,12 @@ def verified_links(reps: DataFrame, pairs: DataFrame, threshold: float) -> DataF
 
 
 def near_duplicate_pairs(articles: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``(article_id_a, article_id_b, jaccard)`` for near-copy pairs, ``a < b``."""
-    reps, members = collapse_identical(unit_shingles(articles))
+    """``(article_id_a, article_id_b, jaccard)`` for near-copy pairs, ``a < b``.
+
+    The shingle table feeds several steps, so it is checkpointed once to the
+    session's checkpoint folder instead of being recomputed for each.
+    """
+    reps, members = collapse_identical(unit_shingles(articles).checkpoint())
     links = verified_links(reps, candidate_pairs(minhash_bands(reps)), threshold)
     ma = members.select(F.col("article_id").alias("x"), F.col("rep").alias("a"))
     mb = members.select(F.col("article_id").alias("y"), F.col("rep").alias("b"))
@@ -140,7 +178,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 def near_duplicate_clusters(articles: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``(article_id, cluster_id, cluster_size)`` for units in clusters of two or more."""
-    reps, members = collapse_identical(unit_shingles(articles))
+    reps, members = collapse_identical(unit_shingles(articles).checkpoint())
     members = members.checkpoint()
     links = verified_links(reps, candidate_pairs(minhash_bands(reps)), threshold).select("a", "b")
     labels = connected_components(links)
