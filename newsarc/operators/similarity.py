@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsarc.session import ensure_checkpoint_dir
+
 SHINGLE_WORDS = 5
 BANDS = 20
 ROWS_PER_BAND = 5
@@ -142,6 +144,7 @@ def near_duplicate_pairs(articles: DataFrame, threshold: float = 0.8) -> DataFra
     The shingle table feeds several steps, so it is checkpointed once to the
     session's checkpoint folder instead of being recomputed for each.
     """
+    ensure_checkpoint_dir(articles.sparkSession)
     reps, members = collapse_identical(unit_shingles(articles).checkpoint())
     links = verified_links(reps, candidate_pairs(minhash_bands(reps)), threshold)
     ma = members.select(F.col("article_id").alias("x"), F.col("rep").alias("a"))
@@ -162,6 +165,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     changes.  Each round's labels are checkpointed to the session's checkpoint
     folder, so the plan stays short and a lost executor only repeats one round.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.checkpoint()
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
@@ -178,6 +182,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 def near_duplicate_clusters(articles: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``(article_id, cluster_id, cluster_size)`` for units in clusters of two or more."""
+    ensure_checkpoint_dir(articles.sparkSession)
     reps, members = collapse_identical(unit_shingles(articles).checkpoint())
     members = members.checkpoint()
     links = verified_links(reps, candidate_pairs(minhash_bands(reps)), threshold).select("a", "b")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from newsarc.functions.dates import lenient_month, prefix_year, repaired_date, strict_date
 from newsarc.plans.sql_parts import LENIENT_MONTH, REPAIRED_DATE, STRICT_DATE, fill
+from newsarc.session import ensure_checkpoint_dir
 from newsarc.sources import tables
 
 _BLANK = r"^(?U)\s*$"
@@ -92,6 +93,7 @@ def write_validation(articles: DataFrame, valid_path: str, quarantine_path: str)
     folder, and both tables are written from that copy, so the de-duplicating
     shuffle runs once.
     """
+    ensure_checkpoint_dir(articles.sparkSession)
     tagged = articles.dropDuplicates().withColumn("reasons", validation_reasons()).checkpoint()
     tagged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(valid_path)
     tagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)

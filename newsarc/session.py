@@ -1,9 +1,11 @@
 """Where jobs keep the tables they write.
 
 Jobs that cut lineage or keep state (the ingested archive, merged partial counts,
-streaming checkpoints) write under the shared folder the cluster names in
-``spark.checkpoint.dir``.  The setting is read from the session and never changed
-here; a session without it cannot run those jobs.
+streaming checkpoints, checkpointed rounds of iterative jobs) write under the shared
+folder the cluster names in ``spark.checkpoint.dir``.  The setting is read from the
+session.  Only when a session has no checkpoint folder at all is one set, under the
+session's warehouse folder (a shared location on a cluster, a local folder in a
+local session), so that ``DataFrame.checkpoint()`` works.
 """
 
 from __future__ import annotations
@@ -13,15 +15,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context_dir(spark: SparkSession) -> str | None:
+    ctx_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    return str(ctx_dir.get()).rstrip("/") if ctx_dir.isDefined() else None
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of the session, set from its settings if the context has none yet."""
+    current = _context_dir(spark)
+    if current:
+        return current
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    target = conf.rstrip("/") if conf else spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    spark.sparkContext.setCheckpointDir(target)
+    return _context_dir(spark) or target
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, from ``spark.checkpoint.dir`` or the context."""
+    """The cluster's shared folder: ``spark.checkpoint.dir``, else the context's checkpoint folder."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
-    ctx_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if ctx_dir.isDefined():
-        return str(ctx_dir.get()).rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+    return ensure_checkpoint_dir(spark)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
