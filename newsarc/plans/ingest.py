@@ -24,8 +24,9 @@ from newsarc import config
 from newsarc.functions.dates import lenient_month
 from newsarc.operators.joins import bounded_broadcast
 from newsarc.plans.sql_parts import LENIENT_MONTH, fill
-from newsarc.session import new_work_dir
+from newsarc.session import ensure_checkpoint_dir, new_work_dir
 from newsarc.sources import tables
+from newsarc.schemas import LISTING_BODY
 from newsarc.sources.listing import parse_listing, shard_year
 
 
@@ -104,9 +105,9 @@ def ingest_archive(articles: DataFrame, listing: DataFrame, target: str, only: I
     listed = parse_listing(listing)
     chosen = select_shards(listed, only, start_at)
     target_year = F.lit(year).cast("int") if year is not None else shard_year(F.col("file_name"))
-    picked = chosen.select("file_name", target_year.alias("target_year")).collect()
-    selected = spark.createDataFrame(picked, "file_name string, target_year int")
-    if len(picked) <= config.BROADCAST_MAX_ROWS:
+    ensure_checkpoint_dir(spark)
+    selected = chosen.select("file_name", target_year.alias("target_year")).checkpoint()
+    if selected.count() <= config.BROADCAST_MAX_ROWS:
         selected = F.broadcast(selected)
     write_shards(_shard_rows(articles, selected, year), target)
     return load_report(spark, target, selected)
@@ -196,20 +197,29 @@ def upsert_articles_by_url(articles: DataFrame, listing: DataFrame, target: str,
                            shards_per_merge: int | None = None) -> DataFrame:
     """Merge the listed shards into the current-articles table at ``target``.
 
-    By default all listed shards are merged in one pass; ``shards_per_merge`` merges
-    them in groups of that many shards, in listing order.
+    By default all listed shards are merged in one pass, selected by a semi-join with
+    the listing; ``shards_per_merge`` merges them in groups of that many shards, in
+    listing order (the shard names are then collected to form the groups).
     """
     spark = articles.sparkSession
-    listed = [r["file_name"] for r in parse_listing(listing).orderBy("position").select("file_name").collect()]
-    groups = [listed] if not shards_per_merge else [listed[i:i + shards_per_merge]
-                                                    for i in range(0, len(listed), shards_per_merge)]
+    listed = parse_listing(listing)
+    if not shards_per_merge:
+        names = listed.select(F.col("file_name").alias("shard"))
+        return merge_by_url(target, articles.join(bounded_broadcast(names, bound=listing_entries_bound(listing)),
+                                                   "shard", "left_semi"))
+    ordered = [r["file_name"] for r in listed.orderBy("position").select("file_name").collect()]
     result = None
-    for group in groups:
-        names = spark.createDataFrame([(n,) for n in group], "shard string")
-        result = merge_by_url(target, articles.join(bounded_broadcast(names), "shard", "left_semi"))
+    for i in range(0, len(ordered), shards_per_merge):
+        names = spark.createDataFrame([(n,) for n in ordered[i:i + shards_per_merge]], "shard string")
+        result = merge_by_url(target, articles.join(F.broadcast(names), "shard", "left_semi"))
     return result
 
 
+def listing_entries_bound(listing: DataFrame) -> DataFrame:
+    """One row per listing entry of every page: at least as many rows as there are listed shards."""
+    return listing.select(F.explode(F.from_json("body", LISTING_BODY)["siblings"]))
+
+
 def upsert_articles_by_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_articles_by_url(tables.articles(spark, tables_dir), tables.listing_pages(spark, tables_dir),
                                   new_work_dir(spark, "current-articles"))
