@@ -105,10 +105,12 @@ def ingest_archive(articles: DataFrame, listing: DataFrame, target: str, only: I
     listed = parse_listing(listing)
     chosen = select_shards(listed, only, start_at)
     target_year = F.lit(year).cast("int") if year is not None else shard_year(F.col("file_name"))
-    ensure_checkpoint_dir(spark)
-    selected = chosen.select("file_name", target_year.alias("target_year")).checkpoint()
-    if selected.count() <= config.BROADCAST_MAX_ROWS:
-        selected = F.broadcast(selected)
+    picked = chosen.select("file_name", target_year.alias("target_year"))
+    if picked.count() <= config.BROADCAST_MAX_ROWS:
+        selected = F.broadcast(spark.createDataFrame(picked.collect(), "file_name string, target_year int"))
+    else:
+        ensure_checkpoint_dir(spark)
+        selected = picked.checkpoint()
     write_shards(_shard_rows(articles, selected, year), target)
     return load_report(spark, target, selected)
 
