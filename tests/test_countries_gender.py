@@ -63,3 +63,23 @@ def test_dynamic_pivot_has_found_labels(spark):
     df = gender.gender_pivot_by_country_dynamic_job(spark, d)
     labels = {r["gender"] for r in gender.gender_label_values_job(spark, d).collect()}
     assert set(df.columns) == {"country"} | {("null" if v is None else v) for v in labels}
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from newsarc.plans import terms as term_plans
+    from newsarc.sources import tables
+    from .conftest import norm_rows
+    d = tables_dir("odd")
+    arts, names, doms = tables.articles(spark, d), tables.name_genders(spark, d), tables.country_domains(spark, d)
+    lex = tables.term_lexicon(spark, d)
+    shuffled_arts = arts.repartition(7, "author")
+    shuffled_names = names.repartition(5, "gender")
+    checks = [
+        (lambda a, n: countries.top_countries_per_year(a, doms), "top countries"),
+        (lambda a, n: gender.gender_ratio_by_country_year(a, n, doms), "ratio by year"),
+        (lambda a, n: gender.gender_counts_by_year(a, n), "counts by year"),
+        (lambda a, n: countries.top_publishers_per_country_year(a, doms), "top publishers"),
+        (lambda a, n: term_plans.term_articles_by_year(a, lex), "term counts"),
+    ]
+    for fn, label in checks:
+        assert norm_rows(fn(arts, names).collect()) == norm_rows(fn(shuffled_arts, shuffled_names).collect()), label
