@@ -113,18 +113,30 @@ def collapse_identical(units: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def minhash_bands(reps: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """``(rep, band, bucket)``: one row per band of each representative's MinHash signature."""
+    """``(rep, band, bucket, buckets)``: one row per band of each representative's MinHash signature.
+
+    ``buckets`` holds all of the representative's band values, so a pair can tell
+    which band it collides in first.
+    """
     signed = reps.select("rep", minhash_signature(F.col("sh")).alias("sig"))
-    return signed.select("rep", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
+    keyed = signed.select("rep", F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                                             lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows))).alias("buckets"))
+    return keyed.select("rep", "buckets", F.posexplode("buckets").alias("band", "bucket"))
 
 
 def candidate_pairs(banded: DataFrame) -> DataFrame:
-    """``(a, b)`` with ``a < b``: representatives that share a band bucket."""
-    left = banded.select(F.col("rep").alias("a"), "band", "bucket")
-    right = banded.select(F.col("rep").alias("b"), "band", "bucket")
-    return left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    """``(a, b)`` with ``a < b``: representatives that share a band bucket, each pair once.
+
+    A pair is kept only in the first band where the two signatures collide, so a
+    pair of near copies that collides in many bands is emitted once and needs no
+    further de-duplicating shuffle.
+    """
+    left = banded.select(F.col("rep").alias("a"), F.col("buckets").alias("ba"), "band", "bucket")
+    right = banded.select(F.col("rep").alias("b"), F.col("buckets").alias("bb"), "band", "bucket")
+    earlier = F.exists(F.sequence(F.lit(0), F.greatest(F.col("band") - 1, F.lit(0))),
+                       lambda i: (i < F.col("band")) & (F.element_at("ba", i + 1) == F.element_at("bb", i + 1)))
+    return (left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b"))
+            .where(~earlier).select("a", "b"))
 
 
 def verified_links(reps: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
