@@ -35,6 +35,9 @@ BASE = 1.02
 #: Scales the hash values so that registers of one-element sets are not cut off.
 RATE = 20.0
 LARGEST = 4095
+#: Members of a bucket become a pair only if the lowest bits of their registers differ in no more places: at the
+#: threshold they differ in 20 on average, in more than this once in a hundred million cases.
+DIFFERENT_BITS = 45
 #: A pair is dropped unread if its sketches are less likely than this (in log units, five standard deviations).
 UNLIKELY = 12.5
 
@@ -83,6 +86,17 @@ def band_keys(sketches: Column) -> Column:
     return F.pandas_udf(keys, "array<long>")(sketches)
 
 
+def low_bits(sketches: Column) -> Column:
+    """The lowest bit of each register, packed into four whole numbers."""
+
+    def packed(batch: pd.Series) -> pd.Series:
+        bits = np.frombuffer(b"".join(batch), "<u2").reshape(-1, REGISTERS) & 1
+        words = np.packbits(np.pad(bits.astype(np.uint8), ((0, 0), (0, 256 - REGISTERS))), axis=1).view(np.int64)
+        return pd.Series(list(words))
+
+    return F.pandas_udf(packed, "array<long>")(sketches)
+
+
 def may_be_alike(one: Column, other: Column, n_one: Column, n_other: Column, percent: int) -> Column:
     """Whether a similarity of ``percent`` is likely enough, given both sketches and set sizes."""
 
@@ -167,14 +181,17 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("members"))
     largest = parts.groupBy("bucket").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("parts"))
-    split = staged(placed.join(largest.where("parts > 1").select("bucket", F.col("top.component").alias("main")), "bucket"), "near-split")
+    bits = nodes.select("node", low_bits(F.col("registers")).alias("bits"))
+    split = staged(placed.join(largest.where("parts > 1").select("bucket", F.col("top.component").alias("main")), "bucket").join(bits, "node"), "near-split")
     others = split.where("component <> main").select(
-        "bucket", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_a")
+        "bucket", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_a"), F.col("bits").alias("bits_a")
     )
+    different = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_a")[i])) for i in range(4))
     apart = others.join(split, "bucket").where(
         (F.col("component") != F.col("of_a"))
         & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("a")))
         & near_in_size("n_shingles", "n_a")
+        & (different <= DIFFERENT_BITS)
     )
     apart = apart.select(F.least("a", "node").alias("low"), F.greatest("a", "node").alias("high")).distinct()
     more = _links(apart.join(to_head, ["low", "high"], "left_anti"), nodes, texts, length, percent)
