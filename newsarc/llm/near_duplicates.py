@@ -17,6 +17,7 @@ Two sets at the threshold of 0.8 miss each other in all bands once in eight mill
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,9 +36,9 @@ BASE = 1.02
 #: Scales the hash values so that registers of one-element sets are not cut off.
 RATE = 20.0
 LARGEST = 4095
-#: Members of a bucket become a pair only if the lowest bits of their registers differ in no more places: at the
-#: threshold they differ in 20 on average, in more than this once in a hundred million cases.
-DIFFERENT_BITS = 45
+#: Members of a bucket become a pair only if the lowest PLANES bits differ in no more registers than this.  At the
+#: threshold they differ in 37 on average, in more than 63 once in half a million cases.
+PLANES, DIFFERENT = 4, 63
 #: A pair is dropped unread if its sketches are less likely than this (in log units, five standard deviations).
 UNLIKELY = 12.5
 
@@ -86,17 +87,27 @@ def band_keys(sketches: Column) -> Column:
     return F.pandas_udf(keys, "array<long>")(sketches)
 
 
-def low_bits(sketches: Column) -> Column:
-    """The lowest bit of each register, packed into four whole numbers."""
+def bit_planes(sketches: Column) -> Column:
+    """The lowest bits of the registers: for each of PLANES places, the bits of all registers in four whole numbers."""
 
     def packed(batch: pd.Series) -> pd.Series:
-        bits = np.frombuffer(b"".join(batch), "<u2").reshape(-1, REGISTERS) & 1
-        words = np.packbits(np.pad(bits.astype(np.uint8), ((0, 0), (0, 256 - REGISTERS))), axis=1).view(np.int64)
-        return pd.Series(list(words))
+        values = np.frombuffer(b"".join(batch), "<u2").reshape(-1, 1, REGISTERS)
+        bits = (values >> np.arange(PLANES, dtype=np.uint16)[None, :, None] & 1).astype(np.uint8)
+        words = np.packbits(np.pad(bits, ((0, 0), (0, 0), (0, 256 - REGISTERS))), axis=2).reshape(len(batch), -1)
+        return pd.Series(list(words.view(np.int64)))
 
     return F.pandas_udf(packed, "array<long>")(sketches)
 
 
+def differing_registers(one: Column, other: Column) -> Column:
+    """How many registers differ, going by their bit planes."""
+
+    def differing(part: int) -> Column:
+        return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), (one[i].bitwiseXOR(other[i]) for i in range(part, 4 * PLANES, 4))))
+
+    return sum((differing(part) for part in range(1, 4)), differing(0))
+
+
 def may_be_alike(one: Column, other: Column, n_one: Column, n_other: Column, percent: int) -> Column:
     """Whether a similarity of ``percent`` is likely enough, given both sketches and set sizes."""
 
@@ -118,22 +129,22 @@ def may_be_alike(one: Column, other: Column, n_one: Column, n_other: Column, per
     return F.pandas_udf(allowed, "boolean")(one, other, n_one, n_other)
 
 
-def confirmed(one: Column, other: Column, length: int, percent: int) -> Column:
-    """Whether the whole shingle sets of two texts are alike by ``percent``."""
+def overlap(one: Column, other: Column, length: int) -> Column:
+    """Struct of shared and united: sizes of the intersection and the union of two texts' whole shingle sets."""
 
-    def compared(a: pd.Series, b: pd.Series) -> pd.Series:
+    def compared(a: pd.Series, b: pd.Series) -> pd.DataFrame:
         sets, found = {}, []
         for pair in zip(a, b):
-            first, second = (sets.get(text) if text in sets else sets.setdefault(text, shingle_set(text, length)) for text in pair)
+            first, second = (sets[text] if text in sets else sets.setdefault(text, shingle_set(text, length)) for text in pair)
             shared = len(np.intersect1d(first, second, assume_unique=True))
-            found.append(100 * shared >= percent * (len(first) + len(second) - shared))
-        return pd.Series(found, dtype=bool)
+            found.append((shared, len(first) + len(second) - shared))
+        return pd.DataFrame(found, columns=["shared", "united"])
 
-    return F.pandas_udf(compared, "boolean")(one, other)
+    return F.pandas_udf(compared, "shared long, united long")(one, other)
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """Those of the (low, high) pairs whose texts are alike."""
+def _compared(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Those of the (low, high) pairs that may be alike, with their distance and whether they are linked."""
     of_low = nodes.select(F.col("node").alias("low"), F.col("n_shingles").alias("n_low"), F.col("registers").alias("r_low"))
     of_high = nodes.select(F.col("node").alias("high"), F.col("n_shingles").alias("n_high"), F.col("registers").alias("r_high"))
     likely = (
@@ -144,7 +155,9 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, pe
     text_low = texts.select(F.col("node").alias("low"), F.col("text").alias("t_low"))
     text_high = texts.select(F.col("node").alias("high"), F.col("text").alias("t_high"))
     both = staged(likely, "near-pairs").join(text_low, "low").join(text_high, "high")
-    return staged(both.where(confirmed(F.col("t_low"), F.col("t_high"), length, percent)).select("low", "high"), "near-links")
+    sizes = both.select("low", "high", overlap(F.col("t_low"), F.col("t_high"), length).alias("o"))
+    distance, linked = 1 - F.col("o.shared") / F.col("o.united"), 100 * F.col("o.shared") >= percent * F.col("o.united")
+    return staged(sizes.select("low", "high", distance.alias("distance"), linked.alias("linked")), "near-compared")
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -174,27 +187,33 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
 
     to_head = shared.where(near_in_size("n_shingles", "head.n_shingles") & (F.col("node") > F.col("head.node")))
     to_head = staged(to_head.select(F.col("head.node").alias("low"), F.col("node").alias("high")).distinct(), "near-heads")
-    links = _links(to_head, nodes, texts, length, percent)
-    found = staged(connected_components(links), "near-components")
-
-    placed = shared.select("bucket", "node", "n_shingles").join(found, "node", "left")
+    compared = _compared(to_head, nodes, texts, length, percent)
+    found = staged(connected_components(compared.where("linked").select("low", "high")), "near-components")
+
+    # Members of a bucket know their distance from its head.  By the triangle inequality two of them can only be
+    # linked if these distances are near each other.
+    from_head = compared.select(F.col("low").alias("head"), F.col("high").alias("node"), "distance")
+    placed = shared.select("bucket", "node", "n_shingles", F.col("head.node").alias("head")).join(from_head, ["head", "node"], "left")
+    placed = placed.drop("head").join(found, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("members"))
     largest = parts.groupBy("bucket").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("parts"))
-    bits = nodes.select("node", low_bits(F.col("registers")).alias("bits"))
+    bits = nodes.select("node", bit_planes(F.col("registers")).alias("bits"))
     split = staged(placed.join(largest.where("parts > 1").select("bucket", F.col("top.component").alias("main")), "bucket").join(bits, "node"), "near-split")
     others = split.where("component <> main").select(
-        "bucket", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_a"), F.col("bits").alias("bits_a")
+        "bucket", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_a"), F.col("bits").alias("bits_a"),
+        F.col("distance").alias("distance_a"),
     )
-    different = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_a")[i])) for i in range(4))
     apart = others.join(split, "bucket").where(
         (F.col("component") != F.col("of_a"))
         & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("a")))
         & near_in_size("n_shingles", "n_a")
-        & (different <= DIFFERENT_BITS)
+        & F.coalesce(F.abs(F.col("distance") - F.col("distance_a")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+        & (differing_registers(F.col("bits"), F.col("bits_a")) <= DIFFERENT)
     )
     apart = apart.select(F.least("a", "node").alias("low"), F.greatest("a", "node").alias("high")).distinct()
-    more = _links(apart.join(to_head, ["low", "high"], "left_anti"), nodes, texts, length, percent)
+    more = _compared(apart.join(to_head, ["low", "high"], "left_anti"), nodes, texts, length, percent)
+    more = more.where("linked").select("low", "high")
     joined = found.where("node <> component").select(F.col("component").alias("low"), F.col("node").alias("high")).unionByName(more)
     final = staged(connected_components(joined), "near-components")
 
