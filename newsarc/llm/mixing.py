@@ -58,7 +58,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     filled = ranked.withColumn("full", (F.col("wanted") - before) * F.col("weight") >= F.col("ceiling") * weight_left)
     used = F.sum(F.when(F.col("full"), F.col("ceiling")).otherwise(0.0)).over(everything)
     open_weight = F.sum(F.when(F.col("full"), 0.0).otherwise(F.col("weight"))).over(everything)
-    target = F.when(F.col("full"), F.col("ceiling")).otherwise((F.col("wanted") - used) * F.col("weight") / open_weight)
+    target = F.when(F.col("full"), F.col("ceiling")).otherwise(F.try_divide((F.col("wanted") - used) * F.col("weight"), open_weight))
     return filled.select("source", "source_no", "source_size", target.alias("target"))
 
 
@@ -77,7 +77,7 @@ def mixing_plan(
 
     one = 1 << PLACES
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of_source")
-    copies = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    copies = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     expected = (
         sizes.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
         .drop("of_source")
