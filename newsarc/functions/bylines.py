@@ -25,8 +25,8 @@ def first_name(col: Column | str) -> Column:
 
 
 def byline(col: Column | str) -> Column:
-    """The byline stripped of surrounding white space; NULL when nothing is left."""
-    stripped = F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+    """The byline stripped of surrounding Unicode white space; NULL when nothing is left."""
+    stripped = F.regexp_replace(_c(col), r"^(?U)\s+|(?U)\s+\z", "")
     return F.when(stripped != "", stripped)
 
 

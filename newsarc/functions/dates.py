@@ -47,8 +47,8 @@ def lenient_utc_timestamp(col: Column | str) -> Column:
 
 
 def lenient_month(col: Column | str) -> Column:
-    """Month (1-12) of the lenient date-time reading in UTC, else NULL."""
-    return F.month(lenient_utc_timestamp(col))
+    """Month (1-12) of the lenient date-time reading in UTC; NULL if that fails or the year has not four digits."""
+    return F.when(F.trim(_c(col)).rlike(r"^[0-9]{4}(-|\z)"), F.month(lenient_utc_timestamp(col)))
 
 
 def strict_date(col: Column | str) -> Column:

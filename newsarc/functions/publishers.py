@@ -12,4 +12,4 @@ def publisher_suffix(col: Column | str) -> Column:
     ``a.co.uk`` gives ``uk``, ``A.DE`` gives ``DE``, ``a.de/`` and ``a.de `` give ``''``.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_extract(c, r"([a-zA-Z]+)$", 1)
+    return F.regexp_extract(c, r"([a-zA-Z]+)\z", 1)

@@ -1,35 +1,14 @@
-"""Lookup joins whose strategy depends on a checked size.
-
-A lookup side is broadcast only after its row count has been measured and found
-under a limit; above the limit the join is left to a shuffle, so a lookup that
-grows never gets shipped whole to every executor.
-"""
+"""Joins to lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from newsarc import config
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS,
-                      bound: DataFrame | None = None) -> DataFrame:
-    """Mark ``lookup`` for broadcast if it has at most ``max_rows`` rows.
+def join_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str, how: str = "inner") -> DataFrame:
+    """Equi-join ``df`` to a lookup keyed by ``right_key``; the lookup key column is dropped.
 
-    ``bound`` may name a table with at least as many rows as ``lookup`` (the raw
-    table a lookup was reduced from); counting a stored table is answered from file
-    metadata and is cheaper than computing the lookup.
+    No strategy is forced: Spark broadcasts the lookup while its size in bytes is under the session's
+    threshold and shuffles both sides beyond it.
     """
-    measured = bound if bound is not None else lookup
-    if measured.count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
-
-def join_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
-                how: str = "inner", max_rows: int = config.BROADCAST_MAX_ROWS,
-                bound: DataFrame | None = None) -> DataFrame:
-    """Equi-join ``df`` to a lookup keyed by ``right_key``; the lookup key column is dropped."""
-    side = bounded_broadcast(lookup, max_rows, bound)
-    return df.join(side, df[left_key] == side[right_key], how).drop(side[right_key])
+    return df.join(lookup, df[left_key] == lookup[right_key], how).drop(lookup[right_key])

@@ -7,21 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PIVOT_VALUES = 1000
-
 
 def pivot_sum(df: DataFrame, keys: Sequence[str], pivot_col: str, value: str) -> DataFrame:
     """Sum ``value`` per key with one column per value of ``pivot_col`` found in the data.
 
-    The distinct values are found first (a small aggregate, checked against
-    ``MAX_PIVOT_VALUES``) and then passed to ``pivot``, so Spark runs the pivot as one
-    aggregation with a fixed column list.
+    A NULL value gets a column named ``null``.
     """
-    found = df.select(pivot_col).distinct().limit(MAX_PIVOT_VALUES + 1).collect()
-    if len(found) > MAX_PIVOT_VALUES:
-        raise OverflowError(f"more than {MAX_PIVOT_VALUES} distinct values in {pivot_col}")
-    values = sorted((r[0] for r in found if r[0] is not None), key=str)
-    return df.groupBy(*keys).pivot(pivot_col, values).agg(F.sum(value))
+    return df.groupBy(*keys).pivot(pivot_col).agg(F.sum(value))
 
 
 def pivot_first(df: DataFrame, key: str, pivot_col: str, values: Sequence, value: str) -> DataFrame:

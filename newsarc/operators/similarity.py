@@ -13,8 +13,7 @@ The pipeline is the standard one for finding similar documents at scale:
 4. Every candidate pair is verified with the exact Jaccard similarity of the two
    shingle sets, so no reported pair is below the threshold.
 5. Links are expanded back to the members of the collapsed groups, or, for
-   clusters, turned into connected components by iterative min-label propagation
-   whose lineage is cut with ``checkpoint()`` after every round.
+   clusters, turned into connected components.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsarc.operators.graph import connected_components
 from newsarc.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -169,29 +169,6 @@ def near_duplicate_pairs(articles: DataFrame, threshold: float = 0.8) -> DataFra
     return both.select(F.least("x", "y").alias("article_id_a"), F.greatest("x", "y").alias("article_id_b"), "jaccard")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, label)``: the smallest node id of each node's component.
-
-    Min-label propagation over an undirected edge list ``(a, b)``: each round every
-    node takes the smallest label among itself and its neighbours, until no label
-    changes.  Each round's labels are checkpointed to the session's checkpoint
-    folder, so the plan stays short and a lost executor only repeats one round.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        updated = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))).checkpoint()
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def near_duplicate_clusters(articles: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``(article_id, cluster_id, cluster_size)`` for units in clusters of two or more."""
     ensure_checkpoint_dir(articles.sparkSession)
@@ -200,7 +177,7 @@ def near_duplicate_clusters(articles: DataFrame, threshold: float = 0.8) -> Data
     links = verified_links(reps, candidate_pairs(minhash_bands(reps)), threshold).select("a", "b")
     labels = connected_components(links)
     placed = (members.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
-              .withColumn("cluster_id", F.coalesce("label", "rep")))
+              .withColumn("cluster_id", F.coalesce("component", "rep")))
     sizes = placed.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (placed.join(sizes, "cluster_id").where(F.col("cluster_size") >= 2)
             .select("article_id", "cluster_id", "cluster_size"))

@@ -1,14 +1,10 @@
 """Tagging articles with the topic terms of their own language.
 
 The lexicon is small and fixed (a few hundred terms), while the archive is huge.  So
-the per-language patterns are built with Spark, their size is checked, and they are
-collected once to become literal arguments of a ``CASE language WHEN ... THEN
+the per-language patterns are built with Spark and collected once to become literal arguments of a ``CASE language WHEN ... THEN
 rlike(plain_text, <pattern>)`` expression.  A literal pattern is compiled once per
 task, the expression stays inside whole-stage code generation, and the archive is
 read in a single pass with ``language IN (...)`` pushed down to the Parquet scan.
-
-Lexicons too large to collect fall back to a size-checked broadcast join that
-supplies the pattern per row.
 """
 
 from __future__ import annotations
@@ -16,11 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsarc import config
 from newsarc.functions.patterns import guarded_pattern, language_pattern, term_alternative
-from newsarc.operators.joins import bounded_broadcast
 from newsarc.operators.lexicon import normalize_terms
-from newsarc.operators.parallelism import spread_for_cpu
 
 
 def build_term_patterns(terms: DataFrame, mode: str = "ascii") -> DataFrame:
@@ -37,19 +30,9 @@ def build_term_patterns(terms: DataFrame, mode: str = "ascii") -> DataFrame:
                     language_pattern(F.col("terms"), mode).alias("pattern")))
 
 
-def _collect_bounded(df: DataFrame, what: str) -> list:
-    rows = df.limit(config.DRIVER_MAX_ROWS + 1).collect()
-    if len(rows) > config.DRIVER_MAX_ROWS:
-        raise OverflowError(f"{what}: more than {config.DRIVER_MAX_ROWS} rows")
-    return rows
-
-
 def _language_terms(terms: DataFrame) -> list:
-    grouped = normalize_terms(terms).groupBy("language").agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    rows = _collect_bounded(grouped, "term lexicon")
-    if sum(len(t) for r in rows for t in r["terms"]) > config.DRIVER_MAX_PATTERN_CHARS:
-        return []
-    return rows
+    """One row per language with its sorted terms; a lexicon is written by hand, so its rows fit the driver."""
+    return normalize_terms(terms).groupBy("language").agg(F.sort_array(F.collect_set("term")).alias("terms")).collect()
 
 
 def _pattern_chain(patterns: dict, language: Column, text: Column) -> Column:
@@ -68,17 +51,9 @@ def with_term_match(articles: DataFrame, terms: DataFrame, mode: str = "ascii",
     NULL text or language never matches.  Each language's terms become one literal,
     guarded pattern (:func:`~newsarc.functions.patterns.guarded_pattern`).
     """
-    rows = _language_terms(terms)
-    if rows:
-        patterns = {r["language"]: guarded_pattern(r["terms"], mode) for r in rows}
-        df = articles if keep_all_languages else articles.where(F.col("language").isin(list(patterns)))
-        return spread_for_cpu(df).withColumn("is_match", _pattern_chain(patterns, F.col("language"), F.col("plain_text")))
-    patterns_df = build_term_patterns(terms, mode).select(F.col("language").alias("_pl"), "pattern")
-    side = bounded_broadcast(patterns_df)
-    how = "left" if keep_all_languages else "inner"
-    joined = articles.join(side, articles["language"] == side["_pl"], how)
-    hit = F.coalesce(F.regexp_like(F.col("plain_text"), F.col("pattern")), F.lit(False))
-    return joined.withColumn("is_match", hit).drop("_pl", "pattern")
+    patterns = {r["language"]: guarded_pattern(r["terms"], mode) for r in _language_terms(terms)}
+    df = articles if keep_all_languages else articles.where(F.col("language").isin(list(patterns)))
+    return df.withColumn("is_match", _pattern_chain(patterns, F.col("language"), F.col("plain_text")))
 
 
 def with_matched_terms(articles: DataFrame, terms: DataFrame, mode: str = "ascii") -> DataFrame:
@@ -89,8 +64,6 @@ def with_matched_terms(articles: DataFrame, terms: DataFrame, mode: str = "ascii
     Rows of languages without terms are dropped.
     """
     rows = _language_terms(terms)
-    if not rows and normalize_terms(terms).limit(1).count() > 0:
-        raise OverflowError("term lexicon too large to test term by term")
     flags = "(?iu)" if mode == "unicode" else "(?i)"
     text = F.col("plain_text")
     expr = None
@@ -102,7 +75,7 @@ def with_matched_terms(articles: DataFrame, terms: DataFrame, mode: str = "ascii
         cond = F.col("language") == r["language"]
         expr = F.when(cond, found) if expr is None else expr.when(cond, found)
     langs = [r["language"] for r in rows]
-    return (spread_for_cpu(articles.where(F.col("language").isin(langs)))
+    return (articles.where(F.col("language").isin(langs))
             .withColumn("matched_terms", expr if expr is not None else F.array().cast("array<string>")))
 
 

@@ -37,7 +37,7 @@ def match_gender(df: DataFrame, names: DataFrame, how: str = "inner") -> DataFra
     """
     lexicon = dedup_name_lexicon(names).select(F.col("name"), F.col("gender"))
     joined = join_lookup(df, lexicon.withColumnRenamed("name", "_lex_name").withColumn("name", F.col("_lex_name")),
-                         "first_name", "_lex_name", how, bound=names)
+                         "first_name", "_lex_name", how)
     return joined
 
 
@@ -83,7 +83,7 @@ def unmatched_first_names(articles: DataFrame, names: DataFrame) -> DataFrame:
     """``(archive_year, first_name)``: distinct first names no lexicon name equals."""
     firsts = bylines(articles.select("archive_year", "author"), "archive_year").select("archive_year", "first_name")
     known = lexicon_names(names).withColumnRenamed("name", "_lex_name")
-    return (join_lookup(firsts, known, "first_name", "_lex_name", "left_anti", bound=names)
+    return (join_lookup(firsts, known, "first_name", "_lex_name", "left_anti")
             .distinct())
 
 
@@ -190,9 +190,7 @@ def gender_pivot_by_country_dynamic(articles: DataFrame, names: DataFrame, count
     """
     rows = (match_gender(with_country(bylines(articles.select("publisher", "author"), "publisher"), countries), names)
             .select("country", gender_label("gender").alias("label")))
-    found = rows.select("label").distinct().limit(1001).collect()
-    if len(found) > 1000:
-        raise OverflowError("more than 1000 distinct gender labels")
+    found = rows.select("label").distinct().collect()
     labels = sorted({r["label"] for r in found}, key=lambda v: (v is None, v or ""))
     aggs = [F.count_if(F.col("label").isNull() if lab is None else F.col("label") == lab)
             .alias("null" if lab is None else lab) for lab in labels]
@@ -236,7 +234,7 @@ def unmatched_name_frequency(articles: DataFrame, names: DataFrame) -> DataFrame
     """``(first_name, articles, years, example)`` for first names missing from the lexicon."""
     firsts = bylines(articles.select("archive_year", "author"), "archive_year")
     known = lexicon_names(names).withColumnRenamed("name", "_lex_name")
-    missing = join_lookup(firsts, known, "first_name", "_lex_name", "left_anti", bound=names)
+    missing = join_lookup(firsts, known, "first_name", "_lex_name", "left_anti")
     return (missing.groupBy("first_name")
             .agg(F.count(F.lit(1)).alias("articles"), F.count_distinct("archive_year").alias("years"),
                  F.min("author").alias("example")))

@@ -20,13 +20,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsarc import config
 from newsarc.functions.dates import lenient_month
-from newsarc.operators.joins import bounded_broadcast
 from newsarc.plans.sql_parts import LENIENT_MONTH, fill
 from newsarc.session import ensure_checkpoint_dir, new_work_dir
 from newsarc.sources import tables
-from newsarc.schemas import LISTING_BODY
 from newsarc.sources.listing import parse_listing, shard_year
 
 
@@ -40,8 +37,7 @@ def select_shards(listed: DataFrame, only: Iterable[str] | None = None, start_at
     if only is not None:
         wanted = sorted(set(only))
         names = spark.createDataFrame([(n,) for n in wanted], "file_name string")
-        side = F.broadcast(names) if len(wanted) <= config.BROADCAST_MAX_ROWS else names
-        return listed.join(side, "file_name", "left_semi")
+        return listed.join(names, "file_name", "left_semi")
     if start_at is not None:
         hit = listed.where(F.col("file_name") == start_at).select("position").first()
         if hit is None:
@@ -62,6 +58,24 @@ def write_shards(rows: DataFrame, target: str) -> None:
      .partitionBy("archive_year", "shard").parquet(target))
 
 
+def clear_replaced(spark: SparkSession, target: str, selected: DataFrame, rows: DataFrame) -> None:
+    """Empty the archive folders of selected shards that the coming load does not write.
+
+    Writing a shard replaces its folder only if it has rows and stays under its year.  A shard that has
+    become empty or moves to another year would keep its old rows, so those folders are overwritten with no rows.
+    """
+    archive = read_archive(spark, target)
+    if archive is None:
+        return
+    parts = ["archive_year", "shard"]
+    stored = archive.select(parts).distinct().join(selected.select(F.col("file_name").alias("shard")), "shard", "left_semi")
+    coming = rows.select(F.col("archive_year").alias("_year"), F.col("shard").alias("_shard")).distinct()
+    stale = stored.join(coming, stored["archive_year"].eqNullSafe(coming["_year"]) & (stored["shard"] == coming["_shard"]), "left_anti")
+    for year, shard in stale.select(parts).collect():
+        folder = f"archive_year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}/shard={shard}"
+        rows.drop(*parts).limit(0).write.mode("overwrite").parquet(f"{target}/{folder}")
+
+
 def read_archive(spark: SparkSession, target: str) -> DataFrame | None:
     try:
         return spark.read.option("basePath", target).parquet(target)
@@ -84,9 +98,11 @@ def load_report(spark: SparkSession, target: str, selected: DataFrame) -> DataFr
     if archive is None:
         counts = keys.withColumn("rows", F.lit(0).cast("long")).limit(0)
     else:
-        counts = (archive.join(keys, ["archive_year", "shard"], "left_semi")
+        counts = (archive.join(keys.select("shard"), "shard", "left_semi")
                   .groupBy("archive_year", "shard").agg(F.count(F.lit(1)).alias("rows")))
-    return (keys.join(counts, ["archive_year", "shard"], "left")
+    counts = counts.select(F.col("archive_year").alias("_year"), F.col("shard").alias("_shard"), "rows")
+    same = keys["archive_year"].eqNullSafe(counts["_year"]) & (keys["shard"] == counts["_shard"])
+    return (keys.join(counts, same, "left")
             .groupBy("archive_year")
             .agg(F.count(F.lit(1)).alias("shards"), F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows")))
 
@@ -106,12 +122,11 @@ def ingest_archive(articles: DataFrame, listing: DataFrame, target: str, only: I
     chosen = select_shards(listed, only, start_at)
     target_year = F.lit(year).cast("int") if year is not None else shard_year(F.col("file_name"))
     picked = chosen.select("file_name", target_year.alias("target_year"))
-    if picked.count() <= config.BROADCAST_MAX_ROWS:
-        selected = F.broadcast(spark.createDataFrame(picked.collect(), "file_name string, target_year int"))
-    else:
-        ensure_checkpoint_dir(spark)
-        selected = picked.checkpoint()
-    write_shards(_shard_rows(articles, selected, year), target)
+    ensure_checkpoint_dir(spark)
+    selected = picked.checkpoint()
+    rows = _shard_rows(articles, selected, year)
+    clear_replaced(spark, target, selected, rows)
+    write_shards(rows, target)
     return load_report(spark, target, selected)
 
 
@@ -207,7 +222,7 @@ def upsert_articles_by_url(articles: DataFrame, listing: DataFrame, target: str,
     listed = parse_listing(listing)
     if not shards_per_merge:
         names = listed.select(F.col("file_name").alias("shard"))
-        return merge_by_url(target, articles.join(bounded_broadcast(names, bound=listing_entries_bound(listing)),
+        return merge_by_url(target, articles.join(names,
                                                    "shard", "left_semi"))
     ordered = [r["file_name"] for r in listed.orderBy("position").select("file_name").collect()]
     result = None
@@ -217,11 +232,6 @@ def upsert_articles_by_url(articles: DataFrame, listing: DataFrame, target: str,
     return result
 
 
-def listing_entries_bound(listing: DataFrame) -> DataFrame:
-    """One row per listing entry of every page: at least as many rows as there are listed shards."""
-    return listing.select(F.explode(F.from_json("body", LISTING_BODY)["siblings"]))
-
-
 def upsert_articles_by_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_articles_by_url(tables.articles(spark, tables_dir), tables.listing_pages(spark, tables_dir),
                                   new_work_dir(spark, "current-articles"))
@@ -229,7 +239,7 @@ def upsert_articles_by_url_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def store_shard_partials(articles: DataFrame, shards: DataFrame, target: str) -> None:
     """Store per-shard (month, language) counts, replacing the partials of reloaded shards."""
-    rows = articles.join(bounded_broadcast(shards.select(F.col("file_name").alias("shard"))), "shard", "left_semi")
+    rows = articles.join(shards.select(F.col("file_name").alias("shard")), "shard", "left_semi")
     partials = (rows.select("shard", lenient_month("published_date").alias("month"), "language")
                 .groupBy("shard", "month", "language").agg(F.count(F.lit(1)).alias("n")))
     (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

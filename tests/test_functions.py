@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from newsarc.functions.bylines import byline, first_name, gender_label
+from newsarc.functions.dates import lenient_month
 from newsarc.functions.publishers import publisher_suffix
 from newsarc.functions.ratios import safe_ratio
 from newsarc.plans.bylines import byline_form
@@ -49,3 +50,13 @@ def test_glossary_unicode_line_separators(spark):
     df = spark.createDataFrame(pages, "doc_id long, page_no int, text string")
     got = [tuple(r) for r in extract_glossary(df).orderBy("entry_no").collect()]
     assert got == [(1, 0, 1, "DE", "eins zwei"), (1, 0, 2, "FR", "trois")]
+
+
+def test_month_needs_a_four_digit_year(spark):
+    got = _one(spark, ["2020-03-05", "2020-3", "2020", "202003", "12020", "-2020-03-05", " 2020-03-05 ", None], lenient_month)
+    assert got == [3, 3, 1, None, None, None, 3, None]
+
+
+def test_names_with_unusual_spaces(spark):
+    assert _one(spark, ["a.de\n"], publisher_suffix) == [""]
+    assert _one(spark, [" Ann Lee "], byline) == ["Ann Lee"]

@@ -1,45 +1,12 @@
 import os
 
-import pandas as pd
+import pytest
 
 from newsarc.plans import glossary
-from newsarc.sources.lexicons import DEFAULT_GLOSSARY_CODES
 
 from .conftest import tables_dir
 
 
-def _brute_force(pages, codes, skip=3):
-    """Line-by-line reading of the same rules, in plain Python."""
-    import re
-    header = re.compile(rf"^({'|'.join(codes)})\s+(.*)")
-    out = []
-    uniq = {}
-    for doc, page, text in pages:
-        uniq.setdefault((doc, page), text)
-    last = {}
-    for doc, page in uniq:
-        last[doc] = max(last.get(doc, page), page)
-    for (doc, page), text in sorted(uniq.items()):
-        if text is None or page > last[doc] - skip:
-            continue
-        entries, code, trans = [], None, None
-        for line in text.splitlines()[:-1]:
-            line = line.replace("\t", "").strip()
-            if not line:
-                continue
-            m = header.match(line)
-            if m:
-                if code and trans:
-                    entries.append((code, trans.strip()))
-                code, trans = m[1], m[2]
-            elif trans is not None:
-                trans += " " + line
-        if code and trans:
-            entries.append((code, trans.strip()))
-        out += [(doc, page, i + 1, c, t) for i, (c, t) in enumerate(entries)]
-    return sorted(out)
-
-
 def test_worked_example(spark):
     text = "Key terms\nDE erste\n  Zeile\n\nFR deux\nEN two\nIT\ttre\nNL\nPL cztery\n17"
     pages = [(1, 0, text), (1, 1, "x\n1"), (1, 2, "x\n2"), (1, 3, "x\n3")]
@@ -49,13 +16,30 @@ def test_worked_example(spark):
                    (1, 0, 3, "PL", "cztery")]
 
 
-def test_matches_line_by_line_reading(spark):
-    for sf in ["sf0.01", "odd"]:
-        pdf = pd.read_parquet(os.path.join(tables_dir(sf), "glossary_pages.parquet"))
-        pages = [(int(r.doc_id), int(r.page_no), None if pd.isna(r.text) else r.text) for r in pdf.itertuples()]
-        want = _brute_force(pages, DEFAULT_GLOSSARY_CODES)
-        got = sorted(tuple(r) for r in glossary.extract_glossary_job(spark, tables_dir(sf)).collect())
-        assert got == want
+def _entries(spark, text):
+    """Code and text of each entry of one page, which the document's last three pages follow."""
+    pages = [(7, 0, text), (7, 1, "DE skipped\n1"), (7, 2, "DE skipped\n2"), (7, 3, "DE skipped\n3")]
+    df = spark.createDataFrame(pages, "doc_id long, page_no int, text string")
+    return [(r["code"], r["translation"]) for r in glossary.extract_glossary(df).orderBy("entry_no").collect()]
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("DE eins\n  zwei\n\tdrei\nSV ett\n4", [("DE", "eins zwei drei"), ("SV", "ett")]),
+    ("DE\teins\nFR un\n4", [("FR", "un")]),
+    ("lost line\nstill lost\nPL raz\n4", [("PL", "raz")]),
+    ("de klein\nPL raz\nde klein\n4", [("PL", "raz de klein")]),
+    ("PL raz", []),
+    ("", []),
+    (None, []),
+], ids=["wrapped lines", "tab after a code", "text before the first entry", "lower-case code", "last line only", "empty", "null"])
+def test_entries_of_a_page(spark, text, expected):
+    assert _entries(spark, text) == expected
+
+
+def test_repeated_page_is_read_once(spark):
+    pages = [(1, 0, "DE eins\n9"), (1, 0, "DE eins\n9"), (1, 3, "x")]
+    df = spark.createDataFrame(pages, "doc_id long, page_no int, text string")
+    assert [tuple(r) for r in glossary.extract_glossary(df).collect()] == [(1, 0, 1, "DE", "eins")]
 
 
 def test_odd_line_breaks(spark):
@@ -63,7 +47,7 @@ def test_odd_line_breaks(spark):
              (2, 0, None), (2, 1, "x"), (2, 2, "x"), (2, 3, "y"), (2, 4, "z")]
     df = spark.createDataFrame(pages, "doc_id long, page_no int, text string")
     got = sorted(tuple(r) for r in glossary.extract_glossary(df).collect())
-    assert got == _brute_force(pages, DEFAULT_GLOSSARY_CODES) == [(1, 0, 1, "DE", "a b"), (1, 0, 2, "FR", "c")]
+    assert got == [(1, 0, 1, "DE", "a b"), (1, 0, 2, "FR", "c")]
 
 
 def test_lexicon_csv_header(spark, scratch_dir):

@@ -3,6 +3,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from newsarc.plans import ingest, volume
 from newsarc.sources import tables
 
@@ -107,3 +109,19 @@ def test_incremental_counts_equal_full_counts_and_reload(spark, scratch_dir):
     shard = listed.first()["shard"]
     ingest.store_shard_partials(arts, ingest.parse_listing(listing).where(f"file_name = '{shard}'"), target)
     assert norm_rows(ingest.merged_monthly_counts(spark, target).collect()) == full
+
+
+def test_reload_replaces_emptied_and_moved_shards(spark, scratch_dir):
+    names = ["2016_0000.parquet", "2017_0000.parquet"]
+    listing, target = _listing(spark, [(0, names)]), os.path.join(scratch_dir, "archive")
+    ingest.ingest_archive(_articles(spark, {names[0]: 2, names[1]: 3}), listing, target)
+    ingest.ingest_archive(_articles(spark, {names[1]: 3}), listing, target, only=[names[0]])
+    assert _loaded(spark, target) == {(2017, names[1]): 3}
+    ingest.ingest_archive(_articles(spark, {names[1]: 4}), listing, target, year=2020)
+    assert _loaded(spark, target) == {(2020, names[1]): 4}
+
+
+def test_shard_without_a_year_is_reported(spark, scratch_dir):
+    arts = _articles(spark, {"2016_0000.parquet": 2}).withColumn("shard", F.lit("extra.parquet"))
+    report = ingest.ingest_archive(arts, _listing(spark, [(0, ["extra.parquet"])]), os.path.join(scratch_dir, "a"))
+    assert [tuple(r) for r in report.collect()] == [(None, 1, 2)]
