@@ -9,6 +9,7 @@ the offending sentences.
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,14 +75,17 @@ def fit_noisy_or(texts: list[str], labels: np.ndarray, rounds: int = 300, decay:
     """
     if not len(texts) or labels.min() == labels.max():
         return ToxicityModel({}, -20.0 if not len(texts) or not labels.max() else 0.0)
-    found = [[LETTERS.findall(s.lower()) for s in SENTENCE.findall(text)] for text in texts]
-    counts: dict[str, list[int]] = {}
+    # Equal words share one string, and one number holds a feature's clean and toxic documents: there are millions.
+    found = [[list(map(sys.intern, LETTERS.findall(s.lower()))) for s in SENTENCE.findall(text)] for text in texts]
+    counts: dict[str, int] = {}
     for sentences, label in zip(found, labels):
         for feature in {f for words in sentences for w in set(words) for f in word_features(w)}:
-            counts.setdefault(feature, [0, 0])[int(label)] += 1
+            counts[feature] = counts.get(feature, 0) + (1 << 32 * int(label))
     sizes = np.bincount(labels, minlength=2)
-    names = [f for f, c in counts.items() if sum(c) >= 5]
-    share = np.array([counts[f] for f in names], float).reshape(-1, 2) / sizes
+    split = {f: (c & 0xFFFFFFFF, c >> 32) for f, c in counts.items() if (c & 0xFFFFFFFF) + (c >> 32) >= 5}
+    del counts
+    names = list(split)
+    share = np.array(list(split.values()), float).reshape(-1, 2) / sizes
     pooled = (share * sizes).sum(1) / sizes.sum()
     error = np.sqrt(pooled * (1 - pooled) * (1 / sizes).sum()) + 1e-9
     number = {f: i for i, f in enumerate(f for f, z in zip(names, np.abs(share[:, 1] - share[:, 0]) / error) if z > 3)}

@@ -1,8 +1,6 @@
 import pytest
 
 
-
-
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Documents with null, empty, blank, very long and repeated rows, and columns with clashing names."""
