@@ -26,6 +26,22 @@ def with_country(df: DataFrame, countries: DataFrame, how: str = "inner") -> Dat
     return join_lookup(keyed, lookup, "_domain", "_cd", how).drop("_domain")
 
 
+def country_language_mismatch(articles: DataFrame, countries: DataFrame, languages: DataFrame) -> DataFrame:
+    """``(article_id, country, language, main_language)``: articles not in the main language of their publisher's country.
+
+    Articles without a language or a mapped country are left out; repeated rows appear once.
+    """
+    placed = with_country(articles.select("article_id", "publisher", "language"), countries)
+    main = languages.select("country", F.col("language").alias("main_language"))
+    found = placed.join(main, "country").where(F.col("language") != F.col("main_language"))
+    return found.select("article_id", "country", "language", "main_language").dropDuplicates(["article_id"])
+
+
+def country_language_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    languages = spark.read.parquet(tables.table_path(tables_dir, "country_languages"))
+    return country_language_mismatch(tables.articles(spark, tables_dir), tables.country_domains(spark, tables_dir), languages)
+
+
 def top_countries_per_year(articles: DataFrame, countries: DataFrame, k: int = 5) -> DataFrame:
     """``(year, country, count)``: the k countries with most rows per date-prefix year.
 
