@@ -8,7 +8,8 @@
 4. Each node is first compared with the smallest node of its buckets only.  Where a bucket then still
    holds several components, their members are compared with each other, so a link between
    different texts is not lost and a large group of near copies never becomes all its pairs.
-5. Before texts are compared, the joint likelihood of the two sketches must allow the wanted similarity.
+5. Pairs whose sets surely differ too much, going by the parity of their shingles on 1024 bits, are left out.
+   Before texts are compared, the joint likelihood of the two sketches must allow the wanted similarity.
    What is left is confirmed on the whole shingle sets.
 
 Two sets at the threshold of 0.8 miss each other in all bands once in eight million cases.
@@ -39,6 +40,8 @@ LARGEST = 4095
 #: Members of a bucket become a pair only if the lowest PLANES bits differ in no more registers than this.  At the
 #: threshold they differ in 37 on average, in more than 63 once in half a million cases.
 PLANES, DIFFERENT = 4, 63
+#: Each shingle flips one of so many bits of its set's parity.
+PARITY_BITS = 1024
 #: A pair is dropped unread if its sketches are less likely than this (in log units, five standard deviations).
 UNLIKELY = 12.5
 
@@ -62,18 +65,25 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(waiting) / math.log(BASE)), 0, LARGEST).astype("<u2")
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of the set's shingles fall on them, in whole numbers of 64 bits."""
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sketch(text: Column, length: int) -> Column:
-    """Struct of n_shingles, a digest of the word sequence, and the registers (both null without words)."""
+    """Struct of n_shingles, a digest of the word sequence, the registers and the parity (null without words)."""
 
     def sketched(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             words = b" ".join(split_words(text, lower=True))
             shingles = shingle_set(text, length)
-            rows.append((len(shingles), xxhash.xxh3_128_digest(words), registers(shingles).tobytes()) if words else (0, None, None))
-        return pd.DataFrame(rows, columns=["n_shingles", "digest", "registers"])
+            told = (len(shingles), xxhash.xxh3_128_digest(words), registers(shingles).tobytes(), parity(shingles))
+            rows.append(told if words else (0, None, None, None))
+        return pd.DataFrame(rows, columns=["n_shingles", "digest", "registers", "parity"])
 
-    return F.pandas_udf(sketched, "n_shingles long, digest binary, registers binary")(text)
+    return F.pandas_udf(sketched, "n_shingles long, digest binary, registers binary, parity array<long>")(text)
 
 
 def band_keys(sketches: Column) -> Column:
@@ -108,6 +118,15 @@ def differing_registers(one: Column, other: Column) -> Column:
     return sum((differing(part) for part in range(1, 4)), differing(0))
 
 
+def near_in_parity(one: Column, other: Column, n_both: Column, percent: int) -> Column:
+    """False only if two sets surely share less than ``percent``, given their parities and the sum of their sizes.
+
+    A shingle of one set alone changes one bit, so the sets differ in at least as many shingles as their parities in bits.
+    """
+    bits = sum((F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(1, PARITY_BITS // 64)), F.bit_count(one[0].bitwiseXOR(other[0])))
+    return bits * (100 + percent) <= n_both * (100 - percent)
+
+
 def may_be_alike(one: Column, other: Column, n_one: Column, n_other: Column, percent: int) -> Column:
     """Whether a similarity of ``percent`` is likely enough, given both sketches and set sizes."""
 
@@ -173,9 +192,9 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     worded = sketches.where("n_shingles > 0")
     copies = staged(worded.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("rows")), "near-copies")
     nodes = worded.join(copies.select("digest", "node"), "digest").where("doc_id = node").dropDuplicates(["node"])
-    nodes = staged(nodes.select("node", "n_shingles", "registers"), "near-nodes")
+    nodes = staged(nodes.select("node", "n_shingles", "registers", "parity", band_keys(F.col("registers")).alias("bands")), "near-nodes")
 
-    banded = nodes.select("node", "n_shingles", F.explode(band_keys(F.col("registers"))).alias("bucket"))
+    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min(F.struct("node", "n_shingles")).alias("head"), F.count("*").alias("rows"))
     shared = staged(banded.join(buckets.where("rows > 1").select("bucket", "head"), "bucket"), "near-buckets")
     wanted = shared.select("node").distinct()
@@ -191,18 +210,18 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     found = staged(connected_components(compared.where("linked").select("low", "high")), "near-components")
 
     # Members of a bucket know their distance from its head.  By the triangle inequality two of them can only be
-    # linked if these distances are near each other.
+    # linked if these distances are near each other.  Two that meet in several buckets are a pair in the first of them.
     from_head = compared.select(F.col("low").alias("head"), F.col("high").alias("node"), "distance")
     placed = shared.select("bucket", "node", "n_shingles", F.col("head.node").alias("head")).join(from_head, ["head", "node"], "left")
     placed = placed.drop("head").join(found, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("members"))
     largest = parts.groupBy("bucket").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("parts"))
-    bits = nodes.select("node", bit_planes(F.col("registers")).alias("bits"))
+    bits = nodes.select("node", "bands", "parity", bit_planes(F.col("registers")).alias("bits"))
     split = staged(placed.join(largest.where("parts > 1").select("bucket", F.col("top.component").alias("main")), "bucket").join(bits, "node"), "near-split")
     others = split.where("component <> main").select(
         "bucket", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_a"), F.col("bits").alias("bits_a"),
-        F.col("distance").alias("distance_a"),
+        F.col("bands").alias("bands_a"), F.col("parity").alias("parity_a"), F.col("distance").alias("distance_a"),
     )
     apart = others.join(split, "bucket").where(
         (F.col("component") != F.col("of_a"))
@@ -210,8 +229,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         & near_in_size("n_shingles", "n_a")
         & F.coalesce(F.abs(F.col("distance") - F.col("distance_a")) <= 1 - percent / 100 + 1e-9, F.lit(True))
         & (differing_registers(F.col("bits"), F.col("bits_a")) <= DIFFERENT)
+        & near_in_parity(F.col("parity"), F.col("parity_a"), F.col("n_shingles") + F.col("n_a"), percent)
+        & (F.array_intersect("bands", "bands_a")[0] == F.col("bucket"))
     )
-    apart = apart.select(F.least("a", "node").alias("low"), F.greatest("a", "node").alias("high")).distinct()
+    apart = apart.select(F.least("a", "node").alias("low"), F.greatest("a", "node").alias("high"))
     more = _compared(apart.join(to_head, ["low", "high"], "left_anti"), nodes, texts, length, percent)
     more = more.where("linked").select("low", "high")
     joined = found.where("node <> component").select(F.col("component").alias("low"), F.col("node").alias("high")).unionByName(more)
