@@ -12,8 +12,10 @@ The pipeline is the standard one for finding similar documents at scale:
    sharing a band value become candidate pairs (one shuffle on the band key).
 4. Every candidate pair is verified with the exact Jaccard similarity of the two
    shingle sets, so no reported pair is below the threshold.
-5. Links are expanded back to the members of the collapsed groups, or, for
-   clusters, turned into connected components.
+5. Links are expanded back to the members of the collapsed groups.
+
+Clusters need every link, so they take their candidates from the rarest shingles of each
+set instead of from signatures (:func:`rare_shingles`).
 """
 
 from __future__ import annotations
@@ -169,13 +171,83 @@ def near_duplicate_pairs(articles: DataFrame, threshold: float = 0.8) -> DataFra
     return both.select(F.least("x", "y").alias("article_id_a"), F.greatest("x", "y").alias("article_id_b"), "jaccard")
 
 
+def rare_shingles(reps: DataFrame, threshold: float) -> DataFrame:
+    """``(rep, n, key)``: the shingles by which a set of ``n`` shingles can find every set it is linked with.
+
+    With the shingles of all sets in one order, rarest first, two sets of similarity ``threshold`` or more have
+    one in common among their first ``n - ceil(threshold * n) + 1``.  Shingles of a single set come first
+    and match nothing, so they only use up places.
+    """
+    each = reps.select("rep", F.size("sh").alias("n"), F.explode("sh").alias("key"))
+    shared = each.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > 1)
+    ordered = each.join(shared, "key").groupBy("rep", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "key"))).alias("keys"))
+    needed = F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1
+    places = F.greatest(needed - (F.col("n") - F.size("keys")), F.lit(0)).cast("int")
+    return ordered.select("rep", "n", F.explode(F.slice("keys", 1, places)).alias("k")).select("rep", "n", "k.key")
+
+
+def set_parity(shingles: Column, bits: int = 1024) -> Column:
+    """Which of ``bits`` places hold an odd number of the set's hashes, as an array of 64-bit values."""
+
+    def odd_places(batch: pd.Series) -> pd.Series:
+        places = (np.asarray(s, dtype=np.int64).view(np.uint64) % np.uint64(bits) for s in batch)
+        return pd.Series([np.packbits((np.bincount(p.astype(np.int64), minlength=bits) & 1).astype(np.uint8)).view(np.int64)
+                          for p in places])
+
+    return F.pandas_udf(odd_places, "array<bigint>")(shingles)
+
+
+def near_in_parity(one: Column, other: Column, n_both: Column, threshold: float, bits: int = 1024) -> Column:
+    """False only for sets that are surely less alike than ``threshold``; ``n_both`` is the sum of their sizes.
+
+    A hash that only one set has changes one place, so the sets differ in at least as many hashes as places.
+    """
+    places = F.bit_count(one[0].bitwiseXOR(other[0]))
+    for i in range(1, bits // 64):
+        places = places + F.bit_count(one[i].bitwiseXOR(other[i]))
+    return places <= n_both * ((1 - threshold) / (1 + threshold)) + 1e-6
+
+
+def exact_links(reps: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b)`` links whose connected components are those of all links at ``threshold``.
+
+    The sets that share a rare shingle are first compared with the smallest of them only, which joins most
+    of a large group of copies at a cost that grows with its size.  Then just those pairs are compared that are
+    still in different components.
+    """
+    keyed = rare_shingles(reps, threshold).checkpoint()
+    heads = keyed.groupBy("key").agg(F.min("rep").alias("head"), F.count(F.lit(1)).alias("sets")).where(F.col("sets") > 1)
+    met = keyed.join(heads.select("key", "head"), "key").checkpoint()
+    to_head = met.where(F.col("rep") > F.col("head")).select(F.col("head").alias("a"), F.col("rep").alias("b")).distinct()
+    first = verified_links(reps, to_head, threshold).select("a", "b").checkpoint()
+    found = connected_components(first).withColumnRenamed("node", "rep")
+    placed = (met.select("key", "rep", "n").join(found, "rep", "left")
+              .withColumn("component", F.coalesce("component", "rep")))
+    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("sets"))
+    mixed = (parts.groupBy("key").agg(F.max(F.struct("sets", "component")).alias("top"), F.count(F.lit(1)).alias("parts"))
+             .where(F.col("parts") > 1).select("key", F.col("top.component").alias("main")))
+    parity = reps.select("rep", set_parity(F.col("sh")).alias("parity"))
+    split = placed.join(mixed, "key").join(parity, "rep").checkpoint()
+    rest = split.where(F.col("component") != F.col("main")).select(
+        "key", F.col("rep").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"), F.col("parity").alias("parity_a"))
+    apart = rest.join(split, "key").where(
+        (F.col("component") != F.col("of_a"))
+        & ((F.col("component") == F.col("main")) | (F.col("rep") < F.col("a")))
+        & (F.least("n", "n_a") >= F.greatest("n", "n_a") * threshold - 1e-6)
+        & near_in_parity(F.col("parity"), F.col("parity_a"), F.col("n") + F.col("n_a"), threshold))
+    pairs = apart.select("a", F.col("rep").alias("b")).distinct()
+    return first.unionByName(verified_links(reps, pairs, threshold).select("a", "b"))
+
+
 def near_duplicate_clusters(articles: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``(article_id, cluster_id, cluster_size)`` for units in clusters of two or more."""
+    """``(article_id, cluster_id, cluster_size)`` for units in clusters of two or more.
+
+    Clusters are exact: no link at ``threshold`` or above is missed.
+    """
     ensure_checkpoint_dir(articles.sparkSession)
     reps, members = collapse_identical(unit_shingles(articles).checkpoint())
     members = members.checkpoint()
-    links = verified_links(reps, candidate_pairs(minhash_bands(reps)), threshold).select("a", "b")
-    labels = connected_components(links)
+    labels = connected_components(exact_links(reps, threshold))
     placed = (members.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
               .withColumn("cluster_id", F.coalesce("component", "rep")))
     sizes = placed.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -63,6 +63,14 @@ def test_clusters_hold_every_link(spark):
         assert all(r["cluster_size"] == len(sizes[r["cluster_id"]]) for r in rows if r["cluster_id"] == cid)
 
 
+def test_links_at_exactly_the_threshold(spark):
+    # 9 shingles each, 8 of them shared: 8 / 10 = 0.8.  One word more apart, 7 / 11 is too little.
+    words = [f"w{i}" for i in range(14)]
+    texts = [words[:13], words[1:14], [f"v{i}" for i in range(13)], [f"v{i}" for i in range(2, 15)]]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "article_id long, plain_text string")
+    assert {tuple(r) for r in near_duplicate_clusters(df).collect()} == {(0, 0, 2), (1, 0, 2)}
+
+
 def test_chained_links_form_one_cluster(spark):
     base = " ".join(f"w{i}" for i in range(40))
     texts = [base, base + " x1 x2", base + " x1 x2 x3 x4", "unrelated words only here and there and more", None,
