@@ -172,13 +172,7 @@ def ingest_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --- tables merged as shards arrive --------------------------------------------------
 
-def _latest(version_root: str, spark: SparkSession) -> tuple[DataFrame | None, int]:
-    try:
-        versions = spark.read.parquet(version_root)
-    except AnalysisException:
-        return None, -1
-    top = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == top).drop("version"), int(top)
+CURRENT_ARTICLES = "requested_url string, article_id bigint, crawl_ts timestamp, archive_year int, shard string"
 
 
 def current_by_url(rows: DataFrame) -> DataFrame:
@@ -193,43 +187,32 @@ def current_by_url(rows: DataFrame) -> DataFrame:
 
 
 def merge_by_url(target: str, arriving: DataFrame) -> DataFrame:
-    """Merge arriving rows into the keyed table at ``target`` and return the new current table.
+    """Merge arriving shards into the keyed table at ``target`` and return the current rows.
 
-    A row inserts its URL if absent and replaces the stored row if it was crawled
-    later (or at the same time with a larger ``article_id``).  The merge is
-    associative, commutative and idempotent, so shards may arrive in any order, in
-    any grouping, or twice.  Each merge writes a new ``version`` partition; earlier
-    versions stay readable.
+    The table keeps each shard's latest row per URL in a partition of its own, and reading it picks the latest
+    across shards.  A merge therefore writes only what arrives; shards may come in any order, in any grouping, or twice.
     """
     spark = arriving.sparkSession
-    current, version = _latest(target, spark)
-    cols = ["requested_url", "article_id", "crawl_ts", "archive_year", "shard"]
-    incoming = arriving.select(*cols)
-    merged = current_by_url(incoming if current is None else current.select(*cols).unionByName(incoming))
-    merged.withColumn("version", F.lit(version + 1)).write.mode("append").partitionBy("version").parquet(target)
-    return _latest(target, spark)[0]
+    best = F.max(F.struct("crawl_ts", "article_id", "archive_year")).alias("b")
+    latest = (arriving.groupBy("shard", "requested_url").agg(best)
+              .select("requested_url", "b.article_id", "b.crawl_ts", "b.archive_year", "shard"))
+    (latest.hint("rebalance", "shard").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("shard").parquet(target))
+    return current_by_url(spark.read.schema(CURRENT_ARTICLES).parquet(target))
 
 
-def upsert_articles_by_url(articles: DataFrame, listing: DataFrame, target: str,
-                           shards_per_merge: int | None = None) -> DataFrame:
-    """Merge the listed shards into the current-articles table at ``target``.
+def upsert_articles_by_url(articles: DataFrame, listing: DataFrame, target: str) -> DataFrame:
+    """Bring the current-articles table at ``target`` up to date with the listed shards.
 
-    By default all listed shards are merged in one pass, selected by a semi-join with
-    the listing; ``shards_per_merge`` merges them in groups of that many shards, in
-    listing order (the shard names are then collected to form the groups).
+    The table stays between runs: shards that it already holds are not merged again.  To replace the rows of
+    a shard that was delivered anew, pass them to :func:`merge_by_url`.
     """
-    spark = articles.sparkSession
-    listed = parse_listing(listing)
-    if not shards_per_merge:
-        names = listed.select(F.col("file_name").alias("shard"))
-        return merge_by_url(target, articles.join(names,
-                                                   "shard", "left_semi"))
-    ordered = [r["file_name"] for r in listed.orderBy("position").select("file_name").collect()]
-    result = None
-    for i in range(0, len(ordered), shards_per_merge):
-        names = spark.createDataFrame([(n,) for n in ordered[i:i + shards_per_merge]], "shard string")
-        result = merge_by_url(target, articles.join(F.broadcast(names), "shard", "left_semi"))
-    return result
+    new = parse_listing(listing).select(F.col("file_name").alias("shard"))
+    stored = read_archive(articles.sparkSession, target)
+    if stored is not None:
+        new = new.join(stored.select("shard").distinct(), "shard", "left_anti")
+    ensure_checkpoint_dir(articles.sparkSession)
+    return merge_by_url(target, articles.join(new.checkpoint(), "shard", "left_semi"))
 
 
 def upsert_articles_by_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 import os
 
@@ -91,11 +92,28 @@ def test_empty_listed_shard_is_counted(spark, scratch_dir):
 def test_upsert_is_order_free_and_idempotent(spark, scratch_dir):
     d = tables_dir("sf0.01")
     arts, listing = tables.articles(spark, d), tables.listing_pages(spark, d)
-    one = ingest.upsert_articles_by_url(arts, listing, os.path.join(scratch_dir, "one"))
-    per_shard = ingest.upsert_articles_by_url(arts, listing, os.path.join(scratch_dir, "each"), shards_per_merge=1)
-    assert sorted(one.collect()) == sorted(per_shard.collect())
-    twice = ingest.upsert_articles_by_url(arts, listing, os.path.join(scratch_dir, "each"), shards_per_merge=1)
-    assert sorted(twice.collect()) == sorted(one.collect())
+    whole = norm_rows(ingest.upsert_articles_by_url(arts, listing, os.path.join(scratch_dir, "one")).collect())
+    names = sorted(r["file_name"] for r in ingest.parse_listing(listing).collect())
+    for name in [*reversed(names), names[0]]:
+        each = ingest.merge_by_url(os.path.join(scratch_dir, "each"), arts.where(F.col("shard") == name))
+    assert norm_rows(each.collect()) == whole
+
+
+def test_upsert_table_stays_between_runs(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "current")
+
+    def run(rows, names):
+        columns = "shard string, requested_url string, article_id long, crawl_ts timestamp, archive_year int"
+        arts = spark.createDataFrame([(s, u, i, dt.datetime(2020, 1, day), 2020) for s, u, i, day in rows], columns)
+        found = ingest.upsert_articles_by_url(arts, _listing(spark, [(0, names)]), target)
+        return {(r["requested_url"], r["article_id"], r["shard"]) for r in found.collect()}
+
+    first = [("2020_0.parquet", "u", 1, 5), ("2020_0.parquet", "u", 2, 5), ("2020_0.parquet", "v", 3, 9)]
+    assert run(first, ["2020_0.parquet"]) == {("u", 2, "2020_0.parquet"), ("v", 3, "2020_0.parquet")}
+    more = [("2020_1.parquet", "u", 4, 6), ("2020_1.parquet", "v", 5, 1)]
+    both = {("u", 4, "2020_1.parquet"), ("v", 3, "2020_0.parquet")}
+    assert run(more, ["2020_0.parquet", "2020_1.parquet"]) == both
+    assert run(first + more, ["2020_0.parquet", "2020_1.parquet"]) == both
 
 
 def test_incremental_counts_equal_full_counts_and_reload(spark, scratch_dir):
