@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsarc.operators.glossary import extract_entries, strip_unicode
+from newsarc.session import ensure_checkpoint_dir, new_work_dir
 from newsarc.sources import tables
 from newsarc.sources.lexicons import DEFAULT_GLOSSARY_CODES
 from newsarc.sources.sinks import write_csv
@@ -27,13 +28,17 @@ def extract_glossary(pages: DataFrame, codes: Sequence[str] = DEFAULT_GLOSSARY_C
 
 
 def extract_glossary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract_glossary(tables.glossary_pages(spark, tables_dir))
+    """Extract the entries and save them as a lexicon CSV under the shared folder."""
+    ensure_checkpoint_dir(spark)
+    entries = extract_glossary(tables.glossary_pages(spark, tables_dir)).checkpoint()
+    write_glossary_lexicon(entries, new_work_dir(spark, "glossary-lexicon"))
+    return entries
 
 
 def write_glossary_lexicon(entries: DataFrame, path: str) -> None:
-    """Write entries as a lexicon CSV (header ``Country Code,Translation``) in page order."""
+    """Write entries as lexicon CSV files (header ``Country Code,Translation``), in page order from file to file."""
     ordered = entries.orderBy("doc_id", "page_no", "entry_no").select("code", "translation")
-    write_csv(ordered, path, header_names=LEXICON_HEADER, single_file=True)
+    write_csv(ordered, path, header_names=LEXICON_HEADER)
 
 
 def glossary_lexicon_diff(pages: DataFrame, terms: DataFrame) -> DataFrame:
