@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from newsarc.functions.dates import lenient_month, prefix_year, repaired_date, strict_date
 from newsarc.plans.sql_parts import LENIENT_MONTH, REPAIRED_DATE, STRICT_DATE, fill
-from newsarc.session import ensure_checkpoint_dir
+from newsarc.session import ensure_checkpoint_dir, new_work_dir
 from newsarc.sources import tables
 
 _BLANK = r"^(?U)\s*$"
@@ -83,7 +83,11 @@ def article_validation_quarantine(articles: DataFrame) -> DataFrame:
 
 
 def article_validation_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return article_validation_quarantine(tables.articles(spark, tables_dir))
+    """Write the valid and the quarantined rows under the shared folder and list the quarantined articles."""
+    articles, root = tables.articles(spark, tables_dir), new_work_dir(spark, "validation")
+    write_validation(articles, f"{root}/valid", f"{root}/quarantine")
+    quarantined = spark.read.schema("article_id bigint, reasons array<string>").parquet(f"{root}/quarantine")
+    return quarantined.dropDuplicates(["article_id"])
 
 
 def write_validation(articles: DataFrame, valid_path: str, quarantine_path: str) -> None:
