@@ -34,3 +34,16 @@ def gender_label(col: Column | str) -> Column:
     """Recode ``M`` to ``male`` and ``F`` to ``female``; other labels stay as they are."""
     c = _c(col)
     return F.when(c == "M", "male").when(c == "F", "female").otherwise(c)
+
+
+def people(col: Column | str) -> Column:
+    """The people that a byline names, as an array of lower-cased names.
+
+    White space is evened out, a leading ``By`` and all from the first ``|`` on are dropped.  ``Surname, Given``
+    is one person; otherwise commas, ``and`` and ``&`` part people.
+    """
+    even = F.trim(F.regexp_replace(_c(col), r"(?U)\s+", " "))
+    line = F.trim(F.regexp_replace(F.substring_index(even, "|", 1), r"^(?i)by ", ""))
+    turned = F.regexp_replace(line, r"^([^ ,]+) ?, ?([^ ,]+)\z", "$2 $1")
+    names = F.transform(F.split(turned, r"(?i),| and | & "), lambda name: F.lower(F.trim(name)))
+    return F.filter(names, lambda name: name != "")

@@ -13,3 +13,18 @@ def publisher_suffix(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_extract(c, r"([a-zA-Z]+)\z", 1)
+
+
+def site_host(publisher: Column | str, url: Column | str) -> Column:
+    """The host that a publisher's spelling names, else the host of ``url``; NULL if neither names one.
+
+    Surrounding white space, letter case, the scheme and all that follows the host are left out, so ``A.DE``,
+    ``a.de/`` and ``https://a.de`` are one host.
+    """
+    def host(col: Column | str) -> Column:
+        c = F.col(col) if isinstance(col, str) else col
+        bare = F.lower(F.regexp_replace(c, r"^(?U)\s+|(?U)\s+\z", ""))
+        found = F.regexp_replace(F.regexp_replace(bare, r"^https?://", ""), r"(?s)[/:?#].*", "")
+        return F.when(found != "", found)
+
+    return F.coalesce(host(publisher), host(url))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsarc.operators.glossary import extract_entries, strip_unicode
+from newsarc.operators.glossary import drop_trailing_pages, extract_entries, page_lines, segment_entries, strip_unicode
 from newsarc.session import ensure_checkpoint_dir, new_work_dir
 from newsarc.sources import tables
 from newsarc.sources.lexicons import DEFAULT_GLOSSARY_CODES
@@ -41,6 +41,27 @@ def write_glossary_lexicon(entries: DataFrame, path: str) -> None:
     write_csv(ordered, path, header_names=LEXICON_HEADER)
 
 
+def glossary_entries_by_code(pages: DataFrame, codes: Sequence[str] = DEFAULT_GLOSSARY_CODES,
+                             skip_last_pages: int = 3) -> DataFrame:
+    """``(doc_id, code, entries, pages, headerless_pages)``: every code for every document with a page that is read.
+
+    ``headerless_pages`` counts the document's pages that hold text but no entry, a sign of lost headers.
+    """
+    unique = pages.select("doc_id", "page_no", "text").repartition("doc_id").dropDuplicates(["doc_id", "page_no"])
+    read = drop_trailing_pages(unique, skip_last_pages)
+    lines = page_lines(read)
+    entries = segment_entries(lines, codes)
+    by_code = entries.groupBy("doc_id", "code").agg(F.count(F.lit(1)).alias("entries"), F.count_distinct("page_no").alias("pages"))
+    headerless = (lines.select("doc_id", "page_no").distinct().join(entries, ["doc_id", "page_no"], "left_anti")
+                  .groupBy("doc_id").agg(F.count(F.lit(1)).alias("headerless_pages")))
+    every = read.select("doc_id").distinct().select("doc_id", F.explode(F.array(*map(F.lit, codes))).alias("code"))
+    return every.join(by_code, ["doc_id", "code"], "left").join(headerless, "doc_id", "left").fillna(0)
+
+
+def glossary_entries_by_code_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return glossary_entries_by_code(tables.glossary_pages(spark, tables_dir))
+
+
 def glossary_lexicon_diff(pages: DataFrame, terms: DataFrame) -> DataFrame:
     """``(language, term, in_glossary, in_lexicon)`` for every pair on either side.
 
