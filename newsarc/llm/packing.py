@@ -9,7 +9,9 @@ sequence is full, so only the very last sequence can need padding.
 
 from __future__ import annotations
 
+import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,56 +25,46 @@ from newsarc.llm.staging import staged
 WINDOW = 1024
 END_OF_TEXT = 0
 ROUNDS = 400
-#: Texts in which white space follows white space are encoded whole, as the tokenizer looks ahead there.
-WHOLE = r"\s\s"
-#: Distinct words whose ids are remembered at once.
-REMEMBERED = 500_000
+#: How a text is split before byte pairs are merged, and the token that a text may name.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+#: Runs of white space so long that the pattern can match them at the end of a text only.
+LONG_SPACE = re.compile(r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+SPECIAL = "<|endoftext|>"
 PIECE = "start long, length long, doc_tokens long, ids binary"
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) -> DataFrame:
-    """Pieces of at most ``window`` ids of each document: doc_id, start, length, doc_tokens, ids (32-bit, little-endian).
+def load_encoding(ranks_file: str):
+    """The byte-level BPE encoding whose vocabulary a rank file lists: each line a base64 token and its id."""
+    import tiktoken
 
-    Documents end with id 0.  Words are encoded once and remembered: where single spaces part words,
-    the tokenizer never merges across a space, so the words' ids joined are the text's ids.
-    """
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import re
 
-        from tokenizers import Tokenizer
+def token_ids(text: str | None, encoding) -> np.ndarray:
+    """The ids of a whole text.  It is cut before the last character of long runs of white space, where a token begins anyway."""
+    text = text or ""
+    cuts = [0, *(m.end() - 1 for m in LONG_SPACE.finditer(text) if m.end() < len(text)), len(text)]
+    return np.concatenate([encoding.encode_to_numpy(text[a:b], allowed_special="all") for a, b in zip(cuts, cuts[1:])])
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        whole, known = re.compile(WHOLE), {}
-        end = np.array([END_OF_TEXT], "<u4").tobytes()
 
-        def encode(parts: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(parts, add_special_tokens=False)]
+def tokenized(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> DataFrame:
+    """Pieces of at most ``window`` ids of each document: doc_id, start, length, doc_tokens, ids (32-bit, little-endian).
 
+    Documents end with id 0.
+    """
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoding = load_encoding(ranks_file)
+        end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 200):
-                some = batch.iloc[at : at + 200]
-                parts = []
-                for text in some["text"]:
-                    text = text or ""
-                    if whole.search(text):
-                        parts.append([text])
-                    else:
-                        first, *rest = text.split(" ")
-                        if rest and (not first or not rest[-1] or any(p[:1].isspace() or p[-1:].isspace() for p in (first, *rest))):
-                            parts.append([text])
-                        else:
-                            parts.append([first, *(" " + word for word in rest)])
-                new = list({part for words in parts for part in words if part not in known})
-                known.update(zip(new, encode(new)))
-                rows = []
-                for doc_id, words in zip(some["doc_id"], parts):
-                    ids = b"".join(map(known.__getitem__, words)) + end
+                some, rows = batch.iloc[at : at + 200], []
+                for doc_id, text in zip(some["doc_id"], some["text"]):
+                    ids = token_ids(text, encoding).astype("<u4").tobytes() + end
                     size = len(ids) // 4
                     rows += [(doc_id, a, min(window, size - a), size, ids[4 * a : 4 * (a + window)]) for a in range(0, size, window)]
-                if len(known) > REMEMBERED:
-                    known.clear()
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"]).astype({"doc_id": batch["doc_id"].dtype})
 
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(PIECE).fields])
@@ -181,13 +173,13 @@ def _numbered(rows: DataFrame, group: list[str], amount: Column) -> DataFrame:
     return summed.withColumn("before", F.col("start_of_block") + F.col("inside") - F.col("amount"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> DataFrame:
     """Pieces of documents and their places: doc_id, start, length, doc_tokens, sequence_id, offset, ids.
 
     A null or empty text is its end mark only.  Repeated rows are packed once each.  Every sequence but the
     last of the laid-out rests holds ``window`` ids.
     """
-    pieces = staged(tokenized(docs, tokenizer_file, window).withColumn("piece", F.monotonically_increasing_id()), "packing-pieces")
+    pieces = staged(tokenized(docs, ranks_file, window).withColumn("piece", F.monotonically_increasing_id()), "packing-pieces")
     rests = pieces.where(F.col("length") < window).select("piece", "length")
     histogram = np.zeros(window, np.int64)
     for length, count in rests.groupBy("length").count().collect():  # fewer rows than a sequence has ids
@@ -218,10 +210,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) -
     return full.unionByName(rest)
 
 
-def packing_report(spark, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def packing_report(spark, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Where every piece of ``documents`` lies in sequences of 1024 ids, with a checksum of its ids."""
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    packed = pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer_file)
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    packed = pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), ranks_file)
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

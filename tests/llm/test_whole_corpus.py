@@ -79,10 +79,11 @@ def test_packed_ids_are_the_documents_ids(spark, odd_docs):
     import numpy as np
     from tokenizers import Tokenizer
 
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     random.seed(3)
-    texts = ["a  b", " lead", "trail ", "it's\n new  lines\n\n", "x  y", *(" ".join(["Some words,"] * random.randint(1, 900)) for _ in range(60))]
+    texts = ["a  b", " lead", "trail ", "it's\n new  lines\n\n", "x  y", "a<|endoftext|>b",
+             "\u0130 \u00e9\u0301 \U0001f600\u00a0\u2003 1\u00bd", "ab" * 20_000, " " * 50_000 + "x" + "\n" * 5000, *(" ".join(["Some words,"] * random.randint(1, 900)) for _ in range(60))]
     docs = _docs(spark, [(i, text, None) for i, text in enumerate(texts)]).unionByName(odd_docs.select("doc_id", "text", "source").where("doc_id < 4").withColumn("doc_id", F.col("doc_id") + 1000))
     packed = pack_documents(docs, path).toPandas()
     for doc, pieces in packed.sort_values("start").groupby("doc_id"):
