@@ -81,7 +81,8 @@ def fit_language(docs: DataFrame, allowed: Column) -> LanguageModel:
 
     texts = docs.select("doc_id", "text").where(allowed & F.col("text").rlike(r"\p{L}"))
     bits = F.pandas_udf(packed, "binary")(F.col("text"))
-    rows = texts.join(sample, "doc_id").select("doc_id", "lang", bits.alias("bits")).toPandas().sort_values("doc_id")
+    # The sample holds at most PER_LANGUAGE ids for each of the few languages, so texts stay where they are read.
+    rows = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "lang", bits.alias("bits")).toPandas().sort_values("doc_id")
     sets = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(-1, (1 << BITS) // 8)
     return fit_kernel(np.unpackbits(sets, axis=1), rows["lang"].tolist())
 
