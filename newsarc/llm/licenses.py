@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 #: A word is a run of characters other than ASCII without letters and digits.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: A text without any of these strings has no notice.
-GATES = ("licen", "domain", "copyright", "rights", "spdx")
+#: A text without any of these strings has no notice: every rule needs one of them.
+GATES = ("licen", "domain", "copyright", "rights", "under", "proprietary")
 #: Words before and after a keyword that its rules see.
 BEFORE, AFTER = 10, 14
 
