@@ -8,7 +8,10 @@ container where that path is missing.
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -26,13 +29,17 @@ SKIPPED = {
     "aside", "audio", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "input", "map", "menu", "nav",
     "noscript", "object", "option", "script", "select", "style", "svg", "template", "textarea", "title", "video",
 }
-#: Words of a class, id or role that mark an element as something other than main text.
+#: Words of a class, id or role that mark an element as probably something other than main text.
 BOILERPLATE = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "consent", "cookie", "cookies", "disclaimer", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promotion", "recommended", "related", "replies",
     "reply", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: First words of class names that tell of the layout or the topic, not of the element itself, as in with-sidebar or tag-advertising.
+ABOUT = {"category", "has", "no", "tag", "with", "without"}
+#: How much the text of a marked element counts: if all words of its names are boilerplate, and if only some are.
+ALL_MARKED, PART_MARKED = 0.03, 0.2
 #: How much more than its length the text of an element counts, by tag and by words of its class or id.
 TAG_WEIGHT = {"article": 2.0, "main": 1.6, "body": 0.5, "html": 0.4}
 CLASS_WEIGHT = 1.4
@@ -42,6 +49,19 @@ SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+@lru_cache(maxsize=100_000)
+def read_names(names: str) -> tuple[bool, float]:
+    """Whether a class, id or role names content, and how much the text of its element counts (1 if it is not marked)."""
+    words, own = set(), set()
+    for name in names.split():
+        parts = [part.lower() for part in NAME_PARTS.findall(name)]
+        words.update(parts)
+        if parts and parts[0] not in ABOUT:
+            own.update(parts)
+    share = 1.0 if not own & BOILERPLATE else ALL_MARKED if own <= BOILERPLATE else PART_MARKED
+    return bool(words & CONTENT), share
+
+
 class PageBlocks(HTMLParser):
     """Blocks of text of a page that may be main text, each with the elements around it."""
 
@@ -50,11 +70,29 @@ class PageBlocks(HTMLParser):
         self.blocks: list[tuple[str, tuple[int, ...]]] = []
         #: Path and weight of every element that was open around some text.
         self.elements: list[tuple[str, float]] = []
+        #: Marked elements and how much their text counts; it does not count for the elements around them.
+        self.marked: dict[int, float] = {}
+        self._headed: set[int] = set()
         self._open: list[tuple[str, int, bool]] = []
         self._text: list[str] = []
         self.feed(html or "")
         self.close()
         self._end_block()
+        self._clear_marks()
+
+    def _clear_marks(self) -> None:
+        """Take the mark from elements that hold most of the page's text and its main element or heading."""
+        for number in self._headed & self.marked.keys():
+            held = sum(len(text) for text, around in self.blocks if number in around)
+            if 2 * held > sum(len(text) for text, _ in self.blocks):
+                del self.marked[number]
+
+    def _holders(self, around: tuple[int, ...]) -> Iterator[int]:
+        """The elements around a block that it is text of: from the innermost to the first marked one."""
+        for number in reversed(around):
+            yield number
+            if number in self.marked:
+                return
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -79,15 +117,20 @@ class PageBlocks(HTMLParser):
                     break
         given = dict(attrs)
         names = " ".join(given.get(key) or "" for key in ("class", "id", "role"))
-        words = {part.lower() for part in NAME_PARTS.findall(names)}
+        content, share = read_names(names)
         inside = self._open[-1][2] if self._open else False
         in_article = any(open_tag in ("article", "main") for open_tag, _, _ in self._open)
         skipped = inside or tag in SKIPPED or (tag == "header" and not in_article)
-        skipped |= tag not in ("html", "body", "article", "main") and bool(words & BOILERPLATE) or "hidden" in given
+        # A marked element that runs on inside a line is a label or a link, never the place of the page's text.
+        skipped |= (share < 1 and tag in INLINE) or "hidden" in given
         above = self.elements[self._open[-1][1]][0] if self._open else ""
         kind = ".".join([tag, *sorted(set(re.sub(r"\d+", "", given.get("class") or "").split()))])
-        weight = TAG_WEIGHT.get(tag, 1.0) * (CLASS_WEIGHT if words & CONTENT else 1.0)
+        weight = TAG_WEIGHT.get(tag, 1.0) * (CLASS_WEIGHT if content else 1.0)
+        if share < 1 and not skipped and tag not in ("html", "body", "article", "main"):
+            self.marked[len(self.elements)] = share
         self._open.append((tag, len(self.elements), skipped))
+        if tag in ("main", "h1") and not skipped:
+            self._headed.update(number for _, number, _ in self._open)
         self.elements.append((f"{above}>{kind}" if tag not in INLINE else above, weight))
 
     def handle_endtag(self, tag: str) -> None:
@@ -107,20 +150,23 @@ class PageBlocks(HTMLParser):
     def best_path(self) -> tuple[str, float]:
         """Path and score of the container with most weighted text; of equal ones the outermost."""
         lengths: dict[int, int] = {}
+        shares: dict[int, float] = {}
         for text, around in self.blocks:
-            for number in around:
+            for number in self._holders(around):
+                if number not in shares:
+                    shares[number] = math.prod(self.marked.get(outer, 1.0) for outer in around if outer <= number)
                 lengths[number] = lengths.get(number, 0) + len(text)
-        scored = [(size * self.elements[number][1], -number) for number, size in lengths.items()]
+        scored = [(size * self.elements[number][1] * shares[number], -number) for number, size in lengths.items()]
         score, number = max(scored, default=(0.0, 0))
         return (self.elements[-number][0], float(score)) if scored else ("", 0.0)
 
     def main_text(self, path: str | None) -> str:
         on_path = {n for n, (own, _) in enumerate(self.elements) if own == path}
-        chosen = [text for text, around in self.blocks if on_path.intersection(around)]
+        chosen = [text for text, around in self.blocks if not on_path.isdisjoint(self._holders(around))]
         if not chosen:
             own = self.best_path()[0]
             on_path = {n for n, (other, _) in enumerate(self.elements) if other == own}
-            chosen = [text for text, around in self.blocks if on_path.intersection(around) or not around]
+            chosen = [text for text, around in self.blocks if not on_path.isdisjoint(self._holders(around)) or not around]
         return "\n".join(chosen)
 
 
