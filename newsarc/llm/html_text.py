@@ -24,6 +24,11 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Elements that are parts of a text and never the place of all of it.
+PARTS = {
+    "address", "blockquote", "caption", "dd", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup",
+    "legend", "li", "ol", "p", "pre", "summary", "table", "tbody", "tfoot", "th", "thead", "tr", "ul",
+}
 #: Elements whose text is never main text.
 SKIPPED = {
     "aside", "audio", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "input", "map", "menu", "nav",
@@ -41,7 +46,9 @@ ABOUT = {"category", "has", "no", "tag", "with", "without"}
 #: How much the text of a marked element counts: if all words of its names are boilerplate, and if only some are.
 ALL_MARKED, PART_MARKED = 0.03, 0.2
 #: How much more than its length the text of an element counts, by tag and by words of its class or id.
-TAG_WEIGHT = {"article": 2.0, "main": 1.6, "body": 0.5, "html": 0.4}
+TAG_WEIGHT = {"article": 2.0, "main": 1.6, "body": 0.5, "html": 0.4, **dict.fromkeys(PARTS, 0.0)}
+#: Weight of the page itself, which is the container where tags for html and body are missing.
+PAGE_WEIGHT = 0.45
 CLASS_WEIGHT = 1.4
 CONTENT = {"article", "body", "content", "entry", "main", "page", "post", "story", "text"}
 #: Tags that close an open element of the same kind.
@@ -62,14 +69,19 @@ def read_names(names: str) -> tuple[bool, float]:
     return bool(words & CONTENT), share
 
 
+@lru_cache(maxsize=100_000)
+def tag_and_classes(tag: str, classes: str) -> str:
+    return ".".join([tag, *sorted(set(re.sub(r"\d+", "", classes).split()))])
+
+
 class PageBlocks(HTMLParser):
     """Blocks of text of a page that may be main text, each with the elements around it."""
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, tuple[int, ...]]] = []
-        #: Path and weight of every element that was open around some text.
-        self.elements: list[tuple[str, float]] = []
+        #: Path and weight of the page itself and of every element.
+        self.elements: list[tuple[str, float]] = [("", PAGE_WEIGHT)]
         #: Marked elements and how much their text counts; it does not count for the elements around them.
         self.marked: dict[int, float] = {}
         self._headed: set[int] = set()
@@ -98,7 +110,7 @@ class PageBlocks(HTMLParser):
         text = " ".join("".join(self._text).split())
         self._text.clear()
         if text:
-            self.blocks.append((text, tuple(number for tag, number, _ in self._open if tag not in INLINE)))
+            self.blocks.append((text, (0, *(number for tag, number, _ in self._open if tag not in INLINE))))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -119,12 +131,11 @@ class PageBlocks(HTMLParser):
         names = " ".join(given.get(key) or "" for key in ("class", "id", "role"))
         content, share = read_names(names)
         inside = self._open[-1][2] if self._open else False
-        in_article = any(open_tag in ("article", "main") for open_tag, _, _ in self._open)
-        skipped = inside or tag in SKIPPED or (tag == "header" and not in_article)
+        skipped = inside or tag in SKIPPED or (tag == "header" and not any(outer in ("article", "main") for outer, _, _ in self._open))
         # A marked element that runs on inside a line is a label or a link, never the place of the page's text.
         skipped |= (share < 1 and tag in INLINE) or "hidden" in given
         above = self.elements[self._open[-1][1]][0] if self._open else ""
-        kind = ".".join([tag, *sorted(set(re.sub(r"\d+", "", given.get("class") or "").split()))])
+        kind = tag_and_classes(tag, given.get("class") or "")
         weight = TAG_WEIGHT.get(tag, 1.0) * (CLASS_WEIGHT if content else 1.0)
         if share < 1 and not skipped and tag not in ("html", "body", "article", "main"):
             self.marked[len(self.elements)] = share
@@ -148,17 +159,27 @@ class PageBlocks(HTMLParser):
             self._text.append(data)
 
     def best_path(self) -> tuple[str, float]:
-        """Path and score of the container with most weighted text; of equal ones the outermost."""
+        """Path and score of the container with most weighted text; of equal ones the outermost.
+
+        An element of no special weight is a container only if it holds several blocks, as one may be a mere paragraph, or if
+        it is marked, as its text does not count for the elements around it.
+        """
         lengths: dict[int, int] = {}
+        several: set[int] = set()
         shares: dict[int, float] = {}
         for text, around in self.blocks:
             for number in self._holders(around):
                 if number not in shares:
                     shares[number] = math.prod(self.marked.get(outer, 1.0) for outer in around if outer <= number)
+                if number in lengths:
+                    several.add(number)
                 lengths[number] = lengths.get(number, 0) + len(text)
-        scored = [(size * self.elements[number][1] * shares[number], -number) for number, size in lengths.items()]
+        scored = [
+            (size * self.elements[number][1] * shares[number], -number)
+            for number, size in lengths.items() if number in several or number in self.marked or self.elements[number][1] != 1
+        ]
         score, number = max(scored, default=(0.0, 0))
-        return (self.elements[-number][0], float(score)) if scored else ("", 0.0)
+        return self.elements[-number][0], float(score)
 
     def main_text(self, path: str | None) -> str:
         on_path = {n for n, (own, _) in enumerate(self.elements) if own == path}
@@ -166,7 +187,7 @@ class PageBlocks(HTMLParser):
         if not chosen:
             own = self.best_path()[0]
             on_path = {n for n, (other, _) in enumerate(self.elements) if other == own}
-            chosen = [text for text, around in self.blocks if not on_path.isdisjoint(self._holders(around)) or not around]
+            chosen = [text for text, around in self.blocks if not on_path.isdisjoint(self._holders(around))]
         return "\n".join(chosen)
 
 
