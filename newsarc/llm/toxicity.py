@@ -4,6 +4,10 @@ A sentence gets the chance ``p`` of being toxic from a linear score of its words
 document is toxic if any sentence is: its chance is the noisy-or ``1 - product(1 - p)``.  Only
 documents carry labels; fitting the noisy-or to them teaches the sentence scores, which then point at
 the offending sentences.
+
+Every sentence has a small chance even if its words say nothing, which would make any long text toxic.  So
+sentences without learned features are left out of the fit, and a sentence adds to a document's score
+only what its words add to that chance.
 """
 
 from __future__ import annotations
@@ -57,11 +61,12 @@ class ToxicityModel:
         total, offending, base = 0.0, [], float(np.logaddexp(0, self.bias))
         for sentence in SENTENCE.finditer(text or ""):
             score = sum(map(weight_of.__getitem__, LETTERS.findall(sentence[0].lower())))
-            if score == 0:
-                total += base
+            if score <= 0:
+                # A model without features says the same of every sentence.
+                total += 0.0 if self.weights else base
                 continue
             doubt = float(np.logaddexp(0, self.bias + score))
-            total += doubt
+            total += doubt - base
             if 1 - np.exp(-doubt) >= TOXIC:
                 offending.append((sentence.start(), sentence.end(), float(1 - np.exp(-doubt))))
         return float(1 - np.exp(-total)), offending
@@ -89,11 +94,15 @@ def fit_noisy_or(texts: list[str], labels: np.ndarray, rounds: int = 300, decay:
     pooled = (share * sizes).sum(1) / sizes.sum()
     error = np.sqrt(pooled * (1 - pooled) * (1 / sizes).sum()) + 1e-9
     number = {f: i for i, f in enumerate(f for f, z in zip(names, np.abs(share[:, 1] - share[:, 0]) / error) if z > 3)}
+    if not number:
+        return ToxicityModel({}, -20.0)
 
     feature_of, sentence_of, document_of = [], [], []
     for document, sentences in enumerate(found):
         for words in sentences:
             used = [number[f] for w in words for f in word_features(w) if f in number]
+            if not used:
+                continue
             feature_of += used
             sentence_of += [len(document_of)] * len(used)
             document_of.append(document)
