@@ -31,14 +31,16 @@ CLASSES = (
     ("letters and digits", re.compile(r"[A-Za-z0-9]+"), 3.7),
     ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
+#: Letters that look like words: one case, or capitals only in a leading run and at word starts, without two words of two letters in a row.
+WORDS = r"(?:[A-Z]+[a-z]*|[a-z]+)(?:[A-Z][a-z]{2,}|[A-Z][a-z](?![A-Z][a-z](?![a-z])))*"
 #: Strings that are no secrets: words without digits, dates and numbers, unique ids, paths of words, placeholders.
 ALLOWED = tuple(
     re.compile(pattern)
     for pattern in (
-        r"[^0-9]*",
+        rf"[_+=/-]*(?:{WORDS}[_+=/-]+)*(?:{WORDS})?",
         r"[0-9_+=/-]*",
         r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-        r"([A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}",
+        rf"(?:{WORDS}[0-9]{{0,4}}[/_=-]+)+(?:{WORDS})?[0-9]{{0,4}}",
         r"(?i).*(example|sample|placeholder|changeme|xxxx|1234567).*",
     )
 )
