@@ -9,7 +9,7 @@ sequence is full, so only the very last sequence can need padding.
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -33,30 +33,42 @@ SPECIAL = "<|endoftext|>"
 PIECE = "start long, length long, doc_tokens long, ids binary"
 
 
-def load_encoding(ranks_file: str):
-    """The byte-level BPE encoding whose vocabulary a rank file lists: each line a base64 token and its id."""
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a vocabulary: printable bytes for themselves, the others from U+0100 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
+
+
+def load_encoding(vocabulary_file: str):
+    """The byte-level BPE encoding of a tokenizer's JSON file, whose ids follow the order in which tokens are merged."""
     import tiktoken
 
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    with open(vocabulary_file, encoding="utf-8") as described:
+        vocabulary = json.load(described)["model"]["vocab"]
+    letters = byte_letters()
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token != SPECIAL}
     return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
-def token_ids(text: str | None, encoding) -> np.ndarray:
-    """The ids of a whole text.  It is cut before the last character of long runs of white space, where a token begins anyway."""
+def token_ids(text: str | None, encoding, named: bool = True) -> np.ndarray:
+    """The ids of a whole text.  It is cut before the last character of long runs of white space, where a token begins anyway.
+
+    ``named`` says whether the name of a special token in the text stands for that token.
+    """
     text = text or ""
+    allowed = {SPECIAL} if named else set()
     cuts = [0, *(m.end() - 1 for m in LONG_SPACE.finditer(text) if m.end() < len(text)), len(text)]
-    return np.concatenate([encoding.encode_to_numpy(text[a:b], allowed_special="all") for a, b in zip(cuts, cuts[1:])])
+    return np.concatenate([encoding.encode_to_numpy(text[a:b], allowed_special=allowed, disallowed_special=()) for a, b in zip(cuts, cuts[1:])])
 
 
-def tokenized(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> DataFrame:
+def tokenized(docs: DataFrame, vocabulary_file: str, window: int = WINDOW) -> DataFrame:
     """Pieces of at most ``window`` ids of each document: doc_id, start, length, doc_tokens, ids (32-bit, little-endian).
 
     Documents end with id 0.
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(ranks_file)
+        encoding = load_encoding(vocabulary_file)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 200):
@@ -173,13 +185,13 @@ def _numbered(rows: DataFrame, group: list[str], amount: Column) -> DataFrame:
     return summed.withColumn("before", F.col("start_of_block") + F.col("inside") - F.col("amount"))
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary_file: str, window: int = WINDOW) -> DataFrame:
     """Pieces of documents and their places: doc_id, start, length, doc_tokens, sequence_id, offset, ids.
 
     A null or empty text is its end mark only.  Repeated rows are packed once each.  Every sequence but the
     last of the laid-out rests holds ``window`` ids.
     """
-    pieces = staged(tokenized(docs, ranks_file, window).withColumn("piece", F.monotonically_increasing_id()), "packing-pieces")
+    pieces = staged(tokenized(docs, vocabulary_file, window).withColumn("piece", F.monotonically_increasing_id()), "packing-pieces")
     rests = pieces.where(F.col("length") < window).select("piece", "length")
     histogram = np.zeros(window, np.int64)
     for length, count in rests.groupBy("length").count().collect():  # fewer rows than a sequence has ids
@@ -210,10 +222,10 @@ def pack_documents(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> Da
     return full.unionByName(rest)
 
 
-def packing_report(spark, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
+def packing_report(spark, tables_dir: str, vocabulary_file: str | None = None) -> DataFrame:
     """Where every piece of ``documents`` lies in sequences of 1024 ids, with a checksum of its ids."""
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    packed = pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), ranks_file)
+    vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), vocabulary_file)
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
