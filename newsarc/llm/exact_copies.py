@@ -2,6 +2,7 @@
 
 Spark samples splitters, deals the texts out in ranges and sorts each range outside memory if need be, so
 equal texts lie next to each other; neighbours are compared in full, and of equal ones the smallest doc_id stays.
+Splitters hold the first characters of a text and a hash of the whole, so the sample stays small however long texts are.
 
 A text that a large share of the documents repeats would fill one range.  Such texts are counted first, by a hash,
 and dealt out in parts.  One row of each part is then sorted and compared in the same way, which
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from newsarc.llm.staging import staged
 
 SPACE = r"[\x20\x09-\x0D]+"
+#: Characters of a text by which it is sorted first; texts that begin alike follow each other by hash.
+START = 64
 #: No range gets more than about this fraction of the documents for one text.
 SHARE = 10_000
 
@@ -44,9 +47,11 @@ def repeated_texts(texts: DataFrame, share: int) -> DataFrame:
 
 def compared(texts: DataFrame, *salt: str) -> tuple[DataFrame, Window, Window]:
     """``texts`` in ranges of their content, and windows over equal contents: in order of doc_id, and as a whole."""
-    in_order = Window.partitionBy("content", *salt).orderBy(F.col("doc_id").asc_nulls_last())
+    keys = ["start", "mark", *salt]
+    texts = texts.withColumns({"start": F.substring("content", 1, START), "mark": F.xxhash64("content")})
+    in_order = Window.partitionBy(*keys, "content").orderBy(F.col("doc_id").asc_nulls_last())
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return texts.repartitionByRange("content", *salt), in_order, whole
+    return texts.repartitionByRange(*keys), in_order, whole
 
 
 def exact_copies(docs: DataFrame, share: int = SHARE, carried: Column | None = None) -> DataFrame:
@@ -70,7 +75,7 @@ def exact_copies(docs: DataFrame, share: int = SHARE, carried: Column | None = N
     })
     # Only the first row of each part of an often repeated text keeps its content, to be compared once more.
     content = F.when(F.col("first") & F.col("part").isNotNull(), F.col("content"))
-    found = staged(found.withColumn("text_sha256", F.sha2("content", 256)).withColumn("content", content).drop("parts"), "exact-copies")
+    found = staged(found.withColumn("text_sha256", F.sha2("content", 256)).withColumn("content", content).drop("start", "mark", "parts"), "exact-copies")
 
     heads, in_order, whole = compared(found.where("content is not null").select("content", "part", "text_sha256", "members", F.col("first_id").alias("doc_id")))
     parts = heads.select(
