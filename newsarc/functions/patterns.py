@@ -86,8 +86,9 @@ def guarded_pattern(terms: list[str], mode: str = "ascii", guard_len: int = 3) -
             return "(" + quoted + ")"
         return "(" + t + ")"
     prefixes = {t: _literal_prefix(t, mode) for t in terms}
-    guarded = [t for t in terms if len(prefixes[t]) >= guard_len]
-    plain = [t for t in terms if len(prefixes[t]) < guard_len]
+    # Java finds a capital sharp s for the small one, but not in a class of characters.
+    guarded = [t for t in terms if len(prefixes[t]) >= guard_len and not (mode == "unicode" and "ß" in prefixes[t][:guard_len])]
+    plain = [t for t in terms if t not in guarded]
     parts = []
     if guarded:
         look = "".join(_char_class(prefixes[t][i] for t in guarded) for i in range(guard_len))

@@ -71,8 +71,9 @@ def clear_replaced(spark: SparkSession, target: str, selected: DataFrame, rows:
     stored = archive.select(parts).distinct().join(selected.select(F.col("file_name").alias("shard")), "shard", "left_semi")
     coming = rows.select(F.col("archive_year").alias("_year"), F.col("shard").alias("_shard")).distinct()
     stale = stored.join(coming, stored["archive_year"].eqNullSafe(coming["_year"]) & (stored["shard"] == coming["_shard"]), "left_anti")
+    folder_of = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
     for year, shard in stale.select(parts).collect():
-        folder = f"archive_year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}/shard={shard}"
+        folder = f"{folder_of('archive_year', None if year is None else str(year))}/{folder_of('shard', shard)}"
         rows.drop(*parts).limit(0).write.mode("overwrite").parquet(f"{target}/{folder}")
 
 

@@ -143,3 +143,12 @@ def test_shard_without_a_year_is_reported(spark, scratch_dir):
     arts = _articles(spark, {"2016_0000.parquet": 2}).withColumn("shard", F.lit("extra.parquet"))
     report = ingest.ingest_archive(arts, _listing(spark, [(0, ["extra.parquet"])]), os.path.join(scratch_dir, "a"))
     assert [tuple(r) for r in report.collect()] == [(None, 1, 2)]
+
+
+def test_reload_empties_a_shard_whose_name_has_a_folder(spark, scratch_dir):
+    names = ["2016/0000 a.parquet", "2016/0001.parquet"]
+    listing, target = _listing(spark, [(0, names)]), os.path.join(scratch_dir, "archive")
+    ingest.ingest_archive(_articles(spark, {names[0]: 2, names[1]: 3}), listing, target)
+    ingest.ingest_archive(_articles(spark, {names[1]: 3}), listing, target, only=[names[0]])
+    assert _loaded(spark, target) == {(2016, names[1]): 3}
+    assert [f for f in os.listdir(target) if "=" in f] == ["archive_year=2016"] and len(os.listdir(os.path.join(target, "archive_year=2016"))) == 2

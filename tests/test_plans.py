@@ -6,6 +6,7 @@ import io
 import pytest
 
 from newsarc.plans import countries, gender, terms, volume
+from newsarc.sources import tables
 
 from .conftest import tables_dir
 
@@ -33,7 +34,8 @@ def test_archive_read_once_without_text(spark, job):
 
 
 def test_term_search_reads_text_once_with_language_pushed(spark):
-    plan = _plan(terms.term_articles_by_year_job(spark, tables_dir("sf0.01")))
+    folder = tables_dir("sf0.01")
+    plan = _plan(terms.term_articles_by_year(tables.articles(spark, folder), tables.term_lexicon(spark, folder)))
     reads = [line for line in plan.splitlines() if "ReadSchema" in line and "plain_text" in line]
     assert len(reads) == 1
     assert "In(language" in plan or "language IN" in plan
