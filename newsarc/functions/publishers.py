@@ -28,3 +28,9 @@ def site_host(publisher: Column | str, url: Column | str) -> Column:
         return F.when(found != "", found)
 
     return F.coalesce(host(publisher), host(url))
+
+
+def host_suffixes(host: Column | str) -> Column:
+    """The host and what is left of it after each dot: ``a.co.uk`` gives ``a.co.uk``, ``co.uk`` and ``uk``."""
+    parts = F.split(F.col(host) if isinstance(host, str) else host, r"\.")
+    return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda first: F.array_join(F.slice(parts, first, F.size(parts)), "."))

@@ -7,11 +7,11 @@ broadcast, so the archive side is never shuffled for the lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsarc.functions.dates import prefix_year, repaired_date
-from newsarc.functions.publishers import publisher_suffix
+from newsarc.functions.publishers import host_suffixes, publisher_suffix, site_host
 from newsarc.operators.joins import join_lookup
 from newsarc.operators.ranking import top_k_per_group
 from newsarc.plans.sql_parts import REPAIRED_DATE, SUFFIX, fill
@@ -26,6 +26,24 @@ def with_country(df: DataFrame, countries: DataFrame, how: str = "inner") -> Dat
     return join_lookup(keyed, lookup, "_domain", "_cd", how).drop("_domain")
 
 
+def country_volume_by_site_list(articles: DataFrame, countries: DataFrame, sites: DataFrame) -> DataFrame:
+    """``(archive_year, country, articles, hosts, share)`` with a list of sites beside the country suffixes.
+
+    ``sites`` has the columns ``domain`` and ``country``; a domain may have any number of parts.  The longest domain that a host
+    equals or ends in (after a dot) gives its country, and ``sites`` wins over an equal suffix of ``countries``.
+    Distinct articles without such a domain or without a host have a NULL country.
+    """
+    own = normalize_country_lookup(sites.select(F.lower("domain").alias("domain"), "country"))
+    lookup = own.unionByName(normalize_country_lookup(countries).join(own, "domain", "left_anti"))
+    units = articles.select("article_id", "archive_year", site_host("publisher", "requested_url").alias("host")).dropDuplicates(["article_id"])
+    by_host = units.groupBy("archive_year", "host").agg(F.count(F.lit(1)).alias("articles"))
+    suffixes = by_host.select("host").distinct().select("host", F.explode(host_suffixes("host")).alias("domain"))
+    placed = suffixes.join(lookup, "domain").groupBy("host").agg(F.max_by("country", F.length("domain")).alias("country"))
+    counted = by_host.join(placed, "host", "left").groupBy("archive_year", "country").agg(
+        F.sum("articles").alias("articles"), F.count("host").alias("hosts"))
+    return counted.withColumn("share", F.col("articles") / F.sum("articles").over(Window.partitionBy("archive_year")))
+
+
 def country_language_mismatch(articles: DataFrame, countries: DataFrame, languages: DataFrame) -> DataFrame:
     """``(article_id, country, language, main_language)``: articles not in the main language of their publisher's country.
 

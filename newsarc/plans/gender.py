@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from newsarc.functions.bylines import first_name, gender_label
 from newsarc.functions.dates import repaired_date, strict_date
 from newsarc.functions.ratios import safe_ratio
+from newsarc.operators.edits import one_edit_apart
 from newsarc.operators.joins import join_lookup
 from newsarc.operators.lexicon import dedup_name_lexicon, lexicon_names
 from newsarc.plans.countries import with_country
@@ -91,6 +92,23 @@ def unmatched_first_names_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return unmatched_first_names(tables.articles(spark, tables_dir), tables.name_genders(spark, tables_dir))
 
 
+def close_lexicon_names(articles: DataFrame, names: DataFrame) -> DataFrame:
+    """``(first_name, lexicon_name, gender, articles)``: lexicon names one character away from first names that the lexicon lacks.
+
+    ``articles`` counts the distinct articles with that first name.  All close names are listed.
+    """
+    lexicon = dedup_name_lexicon(names).select(F.col("name").alias("lexicon_name"), "gender").where("lexicon_name <> ''")
+    firsts = bylines(articles, "article_id").where("first_name <> ''")
+    unknown = join_lookup(firsts, lexicon, "first_name", "lexicon_name", "left_anti")
+    counted = unknown.groupBy("first_name").agg(F.count_distinct("article_id").alias("articles"))
+    close = one_edit_apart(counted, lexicon, "first_name", "lexicon_name")
+    return close.join(lexicon, "lexicon_name").join(counted, "first_name").select("first_name", "lexicon_name", "gender", "articles")
+
+
+def close_lexicon_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return close_lexicon_names(tables.articles(spark, tables_dir), tables.name_genders(spark, tables_dir))
+
+
 def name_match_coverage(articles: DataFrame, names: DataFrame) -> DataFrame:
     """``(archive_year, authors_before, authors_after)``: bylines and matched bylines per year."""
     joined = match_gender(bylines(articles.select("archive_year", "author"), "archive_year"), names, "left")

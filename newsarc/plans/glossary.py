@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsarc.operators.glossary import drop_trailing_pages, extract_entries, page_lines, segment_entries, strip_unicode
+from newsarc.operators.phrases import as_phrase, phrase_mentions
 from newsarc.session import ensure_checkpoint_dir, new_work_dir
 from newsarc.sources import tables
 from newsarc.sources.lexicons import DEFAULT_GLOSSARY_CODES
@@ -41,6 +42,28 @@ def write_glossary_lexicon(entries: DataFrame, path: str) -> None:
     write_csv(ordered, path, header_names=LEXICON_HEADER)
 
 
+def glossary_topic_search(pages: DataFrame, articles: DataFrame, codes: Sequence[str] = DEFAULT_GLOSSARY_CODES,
+                          skip_last_pages: int = 3) -> DataFrame:
+    """``(language, term, entries, articles, first_year, last_year)``: where the archive mentions what the glossaries name.
+
+    A term is the words of an entry's translation; an article of the entry's language mentions it if its text has these words
+    one after the other, whatever their case and the punctuation between them.  Terms without articles stay.
+    """
+    named = extract_entries(pages, codes, skip_last_pages).select(F.lower("code").alias("language"), as_phrase(F.col("translation")).alias("phrase"))
+    terms = named.where("phrase <> ''").groupBy("language", "phrase").agg(F.count(F.lit(1)).alias("entries"))
+    ensure_checkpoint_dir(pages.sparkSession)
+    terms = terms.checkpoint()
+    found = phrase_mentions(articles.select("article_id", "archive_year", "language", "plain_text"), terms)
+    by_term = found.groupBy("language", "phrase").agg(F.count_distinct("article_id").alias("articles"), F.min("archive_year").alias("first_year"),
+                                                      F.max("archive_year").alias("last_year"))
+    return terms.join(by_term, ["language", "phrase"], "left").select(
+        "language", F.col("phrase").alias("term"), "entries", F.coalesce("articles", F.lit(0).cast("long")).alias("articles"), "first_year", "last_year")
+
+
+def glossary_topic_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return glossary_topic_search(tables.glossary_pages(spark, tables_dir), tables.articles(spark, tables_dir))
+
+
 def glossary_entries_by_code(pages: DataFrame, codes: Sequence[str] = DEFAULT_GLOSSARY_CODES,
                              skip_last_pages: int = 3) -> DataFrame:
     """``(doc_id, code, entries, pages, headerless_pages)``: every code for every document with a page that is read.
