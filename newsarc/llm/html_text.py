@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsarc.llm.staging import staged
+
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that run on inside a line of text; all others begin and end a block.
 INLINE = {
@@ -31,15 +33,17 @@ PARTS = {
 }
 #: Elements whose text is never main text.
 SKIPPED = {
-    "aside", "audio", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "input", "map", "menu", "nav",
+    "aside", "audio", "button", "canvas", "datalist", "dialog", "footer", "head", "iframe", "input", "map", "menu",
     "noscript", "object", "option", "script", "select", "style", "svg", "template", "textarea", "title", "video",
 }
+#: Elements that are skipped too unless the page's main text lies within, as in a form around the whole page or a menu that was never closed.
+WRAPPERS = {"form", "nav"}
 #: Words of a class, id or role that mark an element as probably something other than main text.
 BOILERPLATE = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
-    "comments", "consent", "cookie", "cookies", "disclaimer", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar",
+    "comments", "consent", "cookie", "cookies", "disclaimer", "discussion", "discussions", "disqus", "feedback", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promotion", "recommended", "related", "replies",
-    "reply", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "reply", "respond", "responses", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 #: First words of class names that tell of the layout or the topic, not of the element itself, as in with-sidebar or tag-advertising.
 ABOUT = {"category", "has", "no", "tag", "with", "without"}
@@ -85,18 +89,29 @@ class PageBlocks(HTMLParser):
         #: Marked elements and how much their text counts; it does not count for the elements around them.
         self.marked: dict[int, float] = {}
         self._headed: set[int] = set()
+        self._holding: set[int] = set()
+        self._wrappers: set[int] = set()
         self._open: list[tuple[str, int, bool]] = []
         self._text: list[str] = []
         self.feed(html or "")
         self.close()
         self._end_block()
+        self._leave_out_wrappers()
         self._clear_marks()
 
+    def _leave_out_wrappers(self) -> None:
+        """Drop the text of forms and menus that hold neither an article nor a heading with most of the page's text."""
+        if self._wrappers:
+            left_out = {number for number in self._wrappers - self._holding if number not in self._headed or not self._holds_most(number)}
+            self.blocks = [(text, around) for text, around in self.blocks if left_out.isdisjoint(around)]
+
+    def _holds_most(self, number: int) -> bool:
+        return 2 * sum(len(text) for text, around in self.blocks if number in around) > sum(len(text) for text, _ in self.blocks)
+
     def _clear_marks(self) -> None:
         """Take the mark from elements that hold most of the page's text and its main element or heading."""
         for number in self._headed & self.marked.keys():
-            held = sum(len(text) for text, around in self.blocks if number in around)
-            if 2 * held > sum(len(text) for text, _ in self.blocks):
+            if self._holds_most(number):
                 del self.marked[number]
 
     def _holders(self, around: tuple[int, ...]) -> Iterator[int]:
@@ -140,8 +155,14 @@ class PageBlocks(HTMLParser):
         if share < 1 and not skipped and tag not in ("html", "body", "article", "main"):
             self.marked[len(self.elements)] = share
         self._open.append((tag, len(self.elements), skipped))
-        if tag in ("main", "h1") and not skipped:
-            self._headed.update(number for _, number, _ in self._open)
+        if not skipped:
+            around = [number for _, number, _ in self._open]
+            if tag in WRAPPERS:
+                self._wrappers.add(around[-1])
+            if tag in ("main", "h1"):
+                self._headed.update(around)
+            if tag in ("main", "article"):
+                self._holding.update(around)
         self.elements.append((f"{above}>{kind}" if tag not in INLINE else above, weight))
 
     def handle_endtag(self, tag: str) -> None:
@@ -217,7 +238,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     def extracted(html: pd.Series, path: pd.Series) -> pd.Series:
         return pd.Series([PageBlocks(page).main_text(place) for page, place in zip(html, path)], dtype=object)
 
-    placed = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(host_paths(pages), "host", "left")
+    # Once written, the paths have a known size: Spark sends them to the pages while they are few, and splits large hosts beyond that.
+    paths = staged(host_paths(pages), "host-paths")
+    placed = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(paths, "host", "left")
     return placed.select("page_id", "url", F.pandas_udf(extracted, "string")("html", "path").alias("text"))
 
 
