@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: A word is a run of characters other than ASCII without letters and digits.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A text without any of these strings has no notice: every rule needs one of them.
-GATES = ("licen", "domain", "copyright", "rights", "under", "proprietary")
+GATES = ("licen", "domain", "copyright", "rights", "under", "proprietary", "permission", "redistribution", "warrant")
 #: Words before and after a keyword that its rules see.
 BEFORE, AFTER = 10, 14
 
@@ -72,7 +72,7 @@ LICENSES = (
     ("eupl", "eupl", "eupl(?: 1 [012])?"),
     ("eupl", "european", "european union public"),
     ("gfdl", "gfdl", "gfdl(?: 1 [123])?"),
-    ("gfdl", "documentation", "documentation"),
+    ("gfdl", "documentation", "(?<=free @)documentation"),
     ("gpl", "general", "(?<!(?:affero|lesser|library) @)general public"),
     ("gpl", "gpl", "gpl(?: ?v?[123](?: 0)?)?"),
     ("isc", "isc", "isc"),
@@ -86,10 +86,10 @@ LICENSES = (
     ("ms-pl", "microsoft", "microsoft public"),
     ("ms-rl", "microsoft", "microsoft reciprocal"),
     ("ncsa", "ncsa", "ncsa"),
-    ("odbl", "database", "database"),
+    ("odbl", "database", "(?<=open @)database"),
     ("odbl", "odbl", "odbl(?: 1 0)?"),
     ("ofl", "ofl", "ofl(?: 1 [01])?"),
-    ("ofl", "font", "font"),
+    ("ofl", "font", "(?<=open @)font"),
     ("openssl", "openssl", "openssl"),
     ("osl", "osl", "osl(?: [123] [01])?"),
     ("php", "php", "php(?: 3 01?)?"),
@@ -106,14 +106,38 @@ LICENSES = (
     ("zlib", "zlib", "zlib(?: libpng)?"),
     ("zpl", "zope", "zope public"),
 )
-#: Forms in which a license is named: priority (1 is highest), score, and the words around the name.  An at sign marks the keyword.
+#: Names that are also ordinary words, places or products: they need the word license beside them, or "licensed under" before.
+ORDINARY = {"0bsd", "beerware", "boost", "bsl", "ecl", "elastic", "isc", "mit", "ncsa", "openssl", "php", "postgresql", "psf", "ruby", "upl", "vim", "w3c", "x11", "zlib"}
+#: Words that may stand between "under" and a license's name.
+LINKS = "(?:(?:the|a|an|terms|conditions|of|and|or|either|both|dual|gnu|new|modified|simplified|standard|permissive|open|source|free|software|licen[cs]es?|same|following) ){0,7}?"
+LICENSE = " (?:public )?licen[cs]e"
+NUMBER = "(?: v(?:ersion)?)?(?: \\d+)*"
+#: Forms in which a license is named: priority (1 is highest), score, whether ordinary words may be the name, and the words around the name.
+#: An at sign marks the keyword.
 FORMS = (
-    (1, 1.0, "spdx licen[cs]e identifier (?:[^ ]+ )?@{name}(?: \\d)*(?: only| or later)?"),
-    (2, 0.95, "(?:licen[cs]ed|released|distributed|published|available|provided|covered|made available) (?:[^ ]+ ){{0,2}}under (?:[^ ]+ ){{0,7}}?@{name}"
-              "(?: licen[cs]e)?(?: v(?:ersion)?)?(?: \\d+)*"),
-    (3, 0.9, "(?:subject to|terms of|accordance with|conditions of|copy of) (?:[^ ]+ ){{0,3}}?@{name} licen[cs]e(?: v(?:ersion)?)?(?: \\d+)*"),
-    (3, 0.85, "licen[cs]e (?:is )?(?:the )?@{name}(?: licen[cs]e)?"),
-    (4, 0.8, "@{name} (?:public )?licen[cs]e(?: v(?:ersion)?)?(?: \\d+)*"),
+    (1, 1.0, True, "spdx licen[cs]e identifier (?:[^ ]+ )?@{name}(?: \\d)*(?: only| or later)?"),
+    (2, 0.95, True, "licen[cs]ed (?:[^ ]+ )?under {links}@{name}(?:{license})?{number}"),
+    (2, 0.95, True, "(?:released|distributed|published|available|provided|covered) (?:[^ ]+ ){{0,2}}under {links}@{name}{license}{number}"),
+    (2, 0.9, False, "(?:released|distributed|published|available|provided|covered) (?:[^ ]+ ){{0,2}}under {links}@{name}{number}"),
+    (3, 0.9, True, "(?:subject to|terms of|accordance with|conditions of|copy of) (?:[^ ]+ ){{0,3}}?@{name}{license}{number}"),
+    (3, 0.85, True, "licen[cs]e (?:is )?(?:the )?@{name}{license}"),
+    (3, 0.85, False, "licen[cs]e (?:is )?(?:the )?@{name}"),
+    (4, 0.8, True, "@{name}{license}{number}"),
+)
+#: Sentences of the license texts themselves, which seldom name the license: label, keyword, expression.
+TEXTS = (
+    ("apache", "compliance", "not use this file except in @compliance with the licen[cs]e"),
+    ("bsd", "forms", "redistribution and use in source and binary @forms with or without modification are permitted"),
+    ("boost", "organization", "permission is hereby granted free of charge to any person or @organization obtaining a copy"),
+    ("cc0", "waives", "@waives abandons and surrenders all of affirmer s copyright"),
+    ("gpl", "redistribute", "you can @redistribute it and or modify it under the terms of the gnu general public"),
+    ("isc", "fee", "distribute this software for any purpose with or without @fee is hereby granted"),
+    ("lgpl", "redistribute", "you can @redistribute it and or modify it under the terms of the gnu lesser general public"),
+    ("mit", "charge", "permission is hereby granted free of @charge to any person obtaining a copy"),
+    ("mpl", "mozilla", "source code form is subject to the terms of the @mozilla public"),
+    ("ofl", "font", "permission is hereby granted free of charge to any person obtaining a copy of the @font software"),
+    ("unlicense", "unencumbered", "free and @unencumbered software released into the public domain"),
+    ("zlib", "warranty", "provided as is without any express or implied @warranty in no event will the authors"),
 )
 #: Notices that name no license: label, priority, score, keyword, expression.
 NOTICES = (
@@ -129,12 +153,14 @@ RULE = {"keyword": "string", "rule": "int", "label": "string", "priority": "int"
 
 
 def signature_rules() -> list[tuple]:
-    """All rules in order: the phrases that always stay, the licenses in each form, and the plain notices."""
+    """All rules in order: the phrases that always stay, sentences of license texts, the licenses in each form, and the plain notices."""
     order = count()
     rules = [(key, next(order), label, PRIORITIES, 0.8, True, f"@{words}") for key, words, label in PHRASES]
-    for priority, score, form in FORMS:
+    rules += [(key, next(order), label, 2, 0.95, False, text) for label, key, text in TEXTS]
+    for priority, score, ordinary, form in FORMS:
         for label, key, name in LICENSES:
-            rules.append((key, next(order), label, priority, score, False, form.format(name=f"(?:{name})")))
+            if ordinary or label not in ORDINARY:
+                rules.append((key, next(order), label, priority, score, False, form.format(name=f"(?:{name})", links=LINKS, license=LICENSE, number=NUMBER)))
     rules += [(key, next(order), label, priority, score, False, text) for label, priority, score, key, text in NOTICES]
     return [(*rule[:-1], f"(?<![^ ]){rule[-1]}(?![^ ])") for rule in rules]
 
@@ -172,7 +198,12 @@ def license_findings(docs: DataFrame) -> DataFrame:
     # The rules are a fixed table of a few hundred short rows.
     written = F.lit(json.dumps([dict(zip(RULE, rule)) for rule in rules]))
     table = docs.sparkSession.range(1).select(F.inline(F.from_json(written, f"array<struct<{', '.join(map(' '.join, RULE.items()))}>>")))
-    matched = shown.join(F.broadcast(table), "keyword").withColumn("match", F.call_function("regexp_extract", F.col("around"), F.col("pattern"), F.lit(0))).where("match <> ''")
+    # One fixed expression for each keyword decides whether its rules are tested one by one.
+    worth = F.lit(False)
+    for key in sorted({rule[0] for rule in rules}):
+        together = "|".join(f"(?:{rule[-1]})" for rule in rules if rule[0] == key)
+        worth = F.when(F.col("keyword") == key, F.col("around").rlike(together)).otherwise(worth)
+    matched = shown.where(worth).join(F.broadcast(table), "keyword").withColumn("match", F.call_function("regexp_extract", F.col("around"), F.col("pattern"), F.lit(0))).where("match <> ''")
     found = matched.select(
         "doc_id", "text_key", "label", "rule", "priority", "score", "base",
         (F.col("at") - _words_in(F.substring_index("match", "@", 1))).cast("long").alias("first"),
