@@ -13,7 +13,7 @@ only what its words add to that chance.
 from __future__ import annotations
 
 import re
-import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsarc.llm.staging import staged
 from newsarc.llm.words import labelled_sample
 
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -72,49 +73,70 @@ class ToxicityModel:
         return float(1 - np.exp(-total)), offending
 
 
-def fit_noisy_or(texts: list[str], labels: np.ndarray, rounds: int = 300, decay: float = 2e-4, rate: float = 0.05) -> ToxicityModel:
-    """Fit sentence weights to document labels by gradient descent on the likelihood of the noisy-or.
+def sentence_words(text: str) -> list[list[str]]:
+    return [LETTERS.findall(sentence.lower()) for sentence in SENTENCE.findall(text)]
+
+
+def feature_counts(sample: DataFrame) -> DataFrame:
+    """(feature, clean, toxic): how many documents of each class hold each feature; counted by batch, then over all."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts: dict[str, list[int]] = {}
+            for text, label in zip(batch["text"], batch["label"]):
+                for feature in {f for words in sentence_words(text) for w in words for f in word_features(w)}:
+                    counts.setdefault(feature, [0, 0])[label] += 1
+            yield pd.DataFrame([(f, *n) for f, n in counts.items()], columns=["feature", "clean", "toxic"])
+
+    found = sample.select("text", "label").mapInPandas(counted, "feature string, clean long, toxic long")
+    return found.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
-    Features are screened first: those stay whose share of toxic and of clean documents differ by
-    more than three standard errors.
+
+def telling_features(counts: DataFrame, n_clean: int, n_toxic: int) -> list[str]:
+    """Features in five documents or more whose shares of toxic and of clean documents differ by more than three standard errors."""
+    total, sizes = F.col("clean") + F.col("toxic"), n_clean + n_toxic
+    error = F.sqrt(total / sizes * (1 - total / sizes) * (1 / n_clean + 1 / n_toxic)) + 1e-9
+    telling = F.abs(F.col("toxic") / n_toxic - F.col("clean") / n_clean) / error > 3
+    return sorted(row["feature"] for row in counts.where((total >= 5) & telling).select("feature").collect())
+
+
+def sentence_features(sample: DataFrame, number: dict[str, int]) -> DataFrame:
+    """(doc_id, label, features, sizes): the known features of each text's sentences, and how many each sentence has.
+
+    Sentences without any are left out.
     """
-    if not len(texts) or labels.min() == labels.max():
-        return ToxicityModel({}, -20.0 if not len(texts) or not labels.max() else 0.0)
-    # Equal words share one string, and one number holds a feature's clean and toxic documents: there are millions.
-    found = [[list(map(sys.intern, LETTERS.findall(s.lower()))) for s in SENTENCE.findall(text)] for text in texts]
-    counts: dict[str, int] = {}
-    for sentences, label in zip(found, labels):
-        for feature in {f for words in sentences for w in set(words) for f in word_features(w)}:
-            counts[feature] = counts.get(feature, 0) + (1 << 32 * int(label))
-    sizes = np.bincount(labels, minlength=2)
-    split = {f: (c & 0xFFFFFFFF, c >> 32) for f, c in counts.items() if (c & 0xFFFFFFFF) + (c >> 32) >= 5}
-    del counts
-    names = list(split)
-    share = np.array(list(split.values()), float).reshape(-1, 2) / sizes
-    pooled = (share * sizes).sum(1) / sizes.sum()
-    error = np.sqrt(pooled * (1 - pooled) * (1 / sizes).sum()) + 1e-9
-    number = {f: i for i, f in enumerate(f for f, z in zip(names, np.abs(share[:, 1] - share[:, 0]) / error) if z > 3)}
-    if not number:
-        return ToxicityModel({}, -20.0)
 
-    feature_of, sentence_of, document_of = [], [], []
-    for document, sentences in enumerate(found):
-        for words in sentences:
-            used = [number[f] for w in words for f in word_features(w) if f in number]
-            if not used:
-                continue
-            feature_of += used
-            sentence_of += [len(document_of)] * len(used)
-            document_of.append(document)
-    feature_of, sentence_of, document_of = (np.array(x, np.int64) for x in (feature_of, sentence_of, document_of))
+    def listed(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            used = [[number[f] for w in words for f in word_features(w) if f in number] for words in sentence_words(text)]
+            rows.append(([f for sentence in used for f in sentence], [len(sentence) for sentence in used if sentence]))
+        return pd.DataFrame(rows, columns=["features", "sizes"])
+
+    found = F.pandas_udf(listed, "features array<int>, sizes array<int>")(F.col("text"))
+    return sample.select("doc_id", "label", found.alias("found")).select("doc_id", "label", "found.*")
+
+
+def fit_noisy_or(
+    names: list[str], documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rounds: int = 300, decay: float = 2e-4, rate: float = 0.05
+) -> ToxicityModel:
+    """Fit sentence weights to document labels by gradient descent on the likelihood of the noisy-or.
+
+    Each document is given by the features of its sentences (positions in ``names``) and how many each sentence has.
+    """
+    number = {name: i for i, name in enumerate(names)}
+    sizes = np.concatenate([sizes for _, sizes in documents]).astype(np.int64)
+    feature_of = np.concatenate([features for features, _ in documents]).astype(np.int64)
+    sentence_of = np.repeat(np.arange(len(sizes)), sizes)
+    document_of = np.repeat(np.arange(len(documents)), [len(sizes) for _, sizes in documents])
 
     parameters = np.zeros(len(number) + 1)
     parameters[-1] = -5.0
     mean, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, rounds + 1):
         scores = parameters[-1] + np.bincount(sentence_of, parameters[feature_of], len(document_of))
-        total = np.bincount(document_of, np.logaddexp(0, scores), len(texts)) + 1e-9
-        pull = np.where(labels == 1, -1 / np.expm1(np.minimum(total, 50)), 1.0) / len(texts)
+        total = np.bincount(document_of, np.logaddexp(0, scores), len(documents)) + 1e-9
+        pull = np.where(labels == 1, -1 / np.expm1(np.minimum(total, 50)), 1.0) / len(documents)
         of_sentence = pull[document_of] / (1 + np.exp(-scores))
         slope = np.append(np.bincount(feature_of, of_sentence[sentence_of], len(number)), of_sentence.sum())
         slope[:-1] += decay * parameters[:-1]
@@ -124,11 +146,20 @@ def fit_noisy_or(texts: list[str], labels: np.ndarray, rounds: int = 300, decay:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, per_class: int = PER_CLASS) -> ToxicityModel:
-    """Fit the model on at most ``per_class`` labelled documents of each class among the ``allowed`` labels."""
-    sample = labelled_sample(labels, F.lit(True) if allowed is None else allowed, per_class, "toxic")
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where("text is not null").toPandas()
-    rows = rows.sort_values("doc_id")
-    return fit_noisy_or(rows["text"].tolist(), rows["label"].to_numpy(np.int64))
+    """Fit the model on at most ``per_class`` labelled documents of each class among the ``allowed`` labels.
+
+    The texts of the sample stay in Spark; only what tells toxic from clean documents reaches the driver.
+    """
+    chosen = labelled_sample(labels, F.lit(True) if allowed is None else allowed, per_class, "toxic")
+    sample = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null"), "toxicity-sample")
+    sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return ToxicityModel({}, 0.0 if sizes.get(1) else -20.0)
+    names = telling_features(feature_counts(sample), sizes[0], sizes[1])
+    if not names:
+        return ToxicityModel({}, -20.0)
+    rows = sentence_features(sample, {name: i for i, name in enumerate(names)}).toPandas().sort_values("doc_id")
+    return fit_noisy_or(names, list(zip(rows["features"], rows["sizes"])), rows["label"].to_numpy(np.int64))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
