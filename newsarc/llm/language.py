@@ -8,7 +8,6 @@ regression separates each language from the rest.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,6 @@ LONGEST = 4
 #: Texts per language that the model is fitted on, and landmarks per language among them, at most.
 PER_LANGUAGE, LANDMARKS = 400, 60
 RIDGE = 0.1
-LETTER = re.compile(r"[^\W\d_]")
 #: Texts whose n-gram sets are multiplied at once.
 BATCH = 64
 
@@ -96,7 +94,7 @@ def language(text: Column, model: LanguageModel) -> Column:
             part = texts.iloc[start : start + BATCH]
             values = model.scores(np.stack([presence(text) for text in part]))
             for text, value in zip(part, values):
-                if not len(value) or not text or not LETTER.search(text):
+                if not len(value) or not text or not any(map(str.isalpha, text)):
                     rows.append(("und", 0.0))
                 else:
                     rows.append((model.languages[int(value.argmax())], float(np.clip((value.max() + 1) / 2, 0, 1))))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -88,8 +89,17 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_VALUE]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= LEAST_ACCESS]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    # Covered stretches in text order; candidates do not overlap each other.
+    starts, ends = [], []
+    for _, start, end in sorted(found, key=lambda span: span[1:]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for m in CANDIDATE.finditer(text):
-        if looks_random(m[0]) and all(m.end() <= start or end <= m.start() for _, start, end in found):
+        at = bisect_right(ends, m.start())
+        if (at == len(ends) or m.end() <= starts[at]) and looks_random(m[0]):
             found.append(("entropy", *m.span()))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
