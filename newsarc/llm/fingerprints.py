@@ -12,7 +12,10 @@ import base64
 from bisect import bisect_left
 
 import numpy as np
+import pandas as pd
 import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes: no chunk ends before LEAST, chunks end rarely before USUAL and often after it, all end at MOST.
 LEAST, USUAL, MOST = 16, 40, 160
@@ -86,3 +89,39 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     if not len(one) or not len(other):
         return float(len(one) == len(other))
     return _weight(np.intersect1d(one, other, assume_unique=True)) / min(_weight(one), _weight(other))
+
+
+def fingerprints(text: Column) -> Column:
+    """The text's fingerprint as a string.  A null or empty text has an empty one."""
+
+    def marked(texts: pd.Series) -> pd.Series:
+        return pd.Series([encoded(fingerprint(text)) for text in texts], dtype=object)
+
+    return F.pandas_udf(marked, "string")(text)
+
+
+def containment(one: Column, other: Column) -> Column:
+    """How much of the smaller of two fingerprinted texts the other one contains, from 0 to 1."""
+
+    def compared(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([likeness(decoded(x), decoded(y)) for x, y in zip(a, b)], dtype=float)
+
+    return F.pandas_udf(compared, "double")(one, other)
+
+
+def fingerprint_documents(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_chars (code points) and fingerprint.  A null text counts as empty."""
+    return docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"), fingerprints(F.col("text")).alias("fingerprint"))
+
+
+def compare_versions(versions: DataFrame) -> DataFrame:
+    """Fingerprints of texts, of their edited versions and of their successors, and how alike they are.
+
+    ``versions`` has doc_id, text, edited and following; null texts count as empty.  Returned are doc_id, n_chars, edited_sha256,
+    fingerprint, edited_fingerprint, near_edited and near_next.
+    """
+    marked = versions.select(
+        "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"), F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
+        fingerprints(F.col("text")).alias("fingerprint"), fingerprints(F.col("edited")).alias("edited_fingerprint"), fingerprints(F.col("following")).alias("next"))
+    near = {f"near_{name}": containment(F.col("fingerprint"), F.col(column)) for name, column in (("edited", "edited_fingerprint"), ("next", "next"))}
+    return marked.withColumns(near).drop("next")
