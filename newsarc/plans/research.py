@@ -21,6 +21,7 @@ from newsarc.plans.gender import bylines, match_gender
 from newsarc.plans.ingest import ingest_archive
 from newsarc.session import ensure_checkpoint_dir, new_work_dir
 from newsarc.sources import tables
+from newsarc.sources.lexicons import read_country_lookup_csv, read_name_lexicon_csv, read_term_lexicon_csv
 from newsarc.sources.sinks import write_csv
 
 #: Mean number of days of each month.
@@ -51,13 +52,17 @@ def yearly_summary(archive: DataFrame, terms: DataFrame, names: DataFrame, count
                     safe_ratio("male", "female").alias("male_female_ratio")))
 
 
-def yearly_research_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the listed shards into year folders, summarise those folders and save the summary as CSV."""
+def yearly_research_summary(articles: DataFrame, listing: DataFrame, terms_csv: str, names_csv: str, countries_csv: str) -> DataFrame:
+    """Load the listed shards into year folders, summarise those folders and save the summary as CSV.
+
+    The term lexicon, the name lexicon and the country lookup are CSV files as their users keep them.
+    """
+    spark = articles.sparkSession
     ensure_checkpoint_dir(spark)
     target = new_work_dir(spark, "archive")
-    ingest_archive(tables.articles(spark, tables_dir), tables.listing_pages(spark, tables_dir), target)
-    summary = yearly_summary(tables.scan_archive(spark, target), tables.term_lexicon(spark, tables_dir),
-                             tables.name_genders(spark, tables_dir), tables.country_domains(spark, tables_dir)).checkpoint()
+    ingest_archive(articles, listing, target)
+    summary = yearly_summary(tables.scan_archive(spark, target), read_term_lexicon_csv(spark, terms_csv), read_name_lexicon_csv(spark, names_csv),
+                             read_country_lookup_csv(spark, countries_csv)).checkpoint()
     write_csv(summary.orderBy("archive_year"), new_work_dir(spark, "yearly-summary"), single_file=True)
     return summary
 

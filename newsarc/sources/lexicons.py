@@ -36,6 +36,11 @@ def read_name_lexicon_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).csv(path).select("name", "gender")
 
 
+def read_country_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``(domain, country)`` from a CSV with a header; the fields are read by position."""
+    return spark.read.schema(COUNTRY_LOOKUP).option("header", True).csv(path)
+
+
 def country_lookup(spark: SparkSession, mapping=None) -> DataFrame:
     """``(domain, country)`` from pairs, by default :data:`DEFAULT_COUNTRIES`."""
     rows = list(mapping.items()) if isinstance(mapping, dict) else list(mapping or DEFAULT_COUNTRIES)

@@ -1,13 +1,15 @@
 """Research summaries and directories on small tables with results worked out by hand."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from newsarc.plans.directories import author_directory, publisher_directory, syndication_flow
 from newsarc.plans.glossary import glossary_entries_by_code
 from newsarc.plans.research import (month_influence_by_language, topic_attention_peaks, topic_share_by_byline_gender,
-                                    yearly_research_summary_job, yearly_summary)
+                                    yearly_research_summary, yearly_summary)
+from newsarc.sources import tables
 from tests.conftest import tables_dir
 
 ARTICLE = ("article_id long, archive_year int, publisher string, requested_url string, author string, published_date string, "
@@ -45,9 +47,16 @@ def test_yearly_summary(spark):
     assert {tuple(r) for r in found.collect()} == {(2020, 4, 1, "France", 1, 2, 2.0), (None, 1, 0, None, 0, 1, None)}
 
 
-def test_yearly_summary_covers_the_loaded_archive(spark):
-    found = yearly_research_summary_job(spark, tables_dir("sf0.001"))
-    assert found.agg(F.sum("articles")).first()[0] == spark.read.parquet(tables_dir("sf0.001") + "/news_articles.parquet").count()
+def test_yearly_summary_from_lexicon_files(spark, scratch_dir):
+    """The summary with lexicons read from CSV files equals the one with the tables that they were written from."""
+    folder = tables_dir("sf0.001")
+    articles, terms, names, countries = (tables.read_table(spark, folder, name) for name in ("news_articles", "term_lexicon", "name_genders", "country_domains"))
+    paths = []
+    for lookup, quote in ((terms, "|"), (names, '"'), (countries, '"')):
+        paths.append(os.path.join(scratch_dir, str(len(paths))))
+        lookup.write.options(header=True, quote=quote, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(paths[-1])
+    found = yearly_research_summary(articles, tables.listing_pages(spark, folder), *paths)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, yearly_summary(articles, terms, names, countries).collect()))
 
 
 def test_month_influence(spark):
