@@ -2,7 +2,7 @@
 
 A byline here is the author value stripped of surrounding white space (NULL and
 empty bylines are not bylines).  Exact distinct counts use Spark's two-level
-distinct aggregation; the estimated counts use HyperLogLog++ sketches that are
+distinct aggregation; the estimated counts use HyperLogLog sketches that are
 merged across partitions, so a publisher carrying a large share of rows costs one
 small sketch, not a large set.
 """
@@ -19,6 +19,8 @@ from newsarc.sources import tables
 # Relative standard deviation of the distinct-count sketches: 1% keeps every
 # estimate well inside 5% of the exact count.
 SKETCH_RSD = 0.01
+# The same error for sketches that start as a short list and grow with their group: 2**13 registers.
+SKETCH_LOG2_REGISTERS = 13
 
 
 def byline_form(col: str = "author") -> F.Column:
@@ -73,12 +75,15 @@ def distinct_bylines_by_publisher_year_job(spark: SparkSession, tables_dir: str)
     return distinct_bylines_by_publisher_year(tables.articles(spark, tables_dir))
 
 
-def approx_distinct_bylines_by_publisher_year(articles: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """``(archive_year, publisher, est_bylines)`` from mergeable HyperLogLog++ sketches."""
+def approx_distinct_bylines_by_publisher_year(articles: DataFrame, log2_registers: int = SKETCH_LOG2_REGISTERS) -> DataFrame:
+    """``(archive_year, publisher, est_bylines)`` from mergeable sketches.
+
+    Most publishers have few bylines a year, so the sketches are of the kind that stays small for them.
+    """
     return (articles.where(F.col("publisher").isNotNull())
             .select("archive_year", "publisher", byline("author").alias("b"))
             .groupBy("archive_year", "publisher")
-            .agg(F.approx_count_distinct("b", rsd).cast("double").alias("est_bylines")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("b", log2_registers)).cast("double").alias("est_bylines")))
 
 
 def approx_distinct_bylines_by_publisher_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
