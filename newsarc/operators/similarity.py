@@ -115,29 +115,32 @@ def collapse_identical(units: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def minhash_bands(reps: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """``(rep, band, bucket, buckets)``: one row per band of each representative's MinHash signature.
+    """``(rep, n, parity, band, bucket, buckets)``: one row per band of each representative's MinHash signature.
 
     ``buckets`` holds all of the representative's band values, so a pair can tell
-    which band it collides in first.
+    which band it collides in first; ``n`` and ``parity`` tell what its set may be alike.
     """
-    signed = reps.select("rep", minhash_signature(F.col("sh")).alias("sig"))
-    keyed = signed.select("rep", F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                                             lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows))).alias("buckets"))
-    return keyed.select("rep", "buckets", F.posexplode("buckets").alias("band", "bucket"))
+    signed = reps.select("rep", F.size("sh").alias("n"), minhash_signature(F.col("sh")).alias("sig"), set_parity(F.col("sh")).alias("parity"))
+    keyed = signed.select("rep", "n", "parity", F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                                                            lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows))).alias("buckets"))
+    return keyed.select("rep", "n", "parity", "buckets", F.posexplode("buckets").alias("band", "bucket"))
 
 
-def candidate_pairs(banded: DataFrame) -> DataFrame:
+def candidate_pairs(banded: DataFrame, threshold: float) -> DataFrame:
     """``(a, b)`` with ``a < b``: representatives that share a band bucket, each pair once.
 
     A pair is kept only in the first band where the two signatures collide, so a
     pair of near copies that collides in many bands is emitted once and needs no
-    further de-duplicating shuffle.
+    further de-duplicating shuffle.  Pairs that surely are less alike than ``threshold``, going by their sets'
+    sizes and parities, are dropped here, before any set is read: texts written on one template meet often.
     """
-    left = banded.select(F.col("rep").alias("a"), F.col("buckets").alias("ba"), "band", "bucket")
-    right = banded.select(F.col("rep").alias("b"), F.col("buckets").alias("bb"), "band", "bucket")
+    left = banded.select(F.col("rep").alias("a"), F.col("n").alias("na"), F.col("parity").alias("pa"), F.col("buckets").alias("ba"), "band", "bucket")
+    right = banded.select(F.col("rep").alias("b"), F.col("n").alias("nb"), F.col("parity").alias("pb"), F.col("buckets").alias("bb"), "band", "bucket")
     earlier = F.exists(F.sequence(F.lit(0), F.greatest(F.col("band") - 1, F.lit(0))),
                        lambda i: (i < F.col("band")) & (F.element_at("ba", i + 1) == F.element_at("bb", i + 1)))
     return (left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b"))
+            .where(F.least("na", "nb") >= F.greatest("na", "nb") * threshold - 1e-6)
+            .where(near_in_parity(F.col("pa"), F.col("pb"), F.col("na") + F.col("nb"), threshold))
             .where(~earlier).select("a", "b"))
 
 
@@ -160,7 +163,7 @@ def near_duplicate_pairs(articles: DataFrame, threshold: float = 0.8) -> DataFra
     """
     ensure_checkpoint_dir(articles.sparkSession)
     reps, members = collapse_identical(unit_shingles(articles).checkpoint())
-    links = verified_links(reps, candidate_pairs(minhash_bands(reps)), threshold)
+    links = verified_links(reps, candidate_pairs(minhash_bands(reps), threshold), threshold)
     ma = members.select(F.col("article_id").alias("x"), F.col("rep").alias("a"))
     mb = members.select(F.col("article_id").alias("y"), F.col("rep").alias("b"))
     across = links.join(ma, "a").join(mb, "b").select("x", "y", "jaccard")

@@ -1,3 +1,4 @@
+import random
 import re
 
 from newsarc.operators.similarity import near_duplicate_clusters, near_duplicate_pairs
@@ -78,3 +79,20 @@ def test_chained_links_form_one_cluster(spark):
     df = spark.createDataFrame([(i + 1, t) for i, t in enumerate(texts)], "article_id long, plain_text string")
     rows = {r["article_id"]: (r["cluster_id"], r["cluster_size"]) for r in near_duplicate_clusters(df).collect()}
     assert rows == {1: (1, 4), 2: (1, 4), 3: (1, 4), 6: (1, 4)}
+
+
+def test_pairs_of_texts_on_one_template(spark):
+    random.seed(6)
+    template = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(80):
+        words = list(template)
+        for place in random.sample(range(200), i % 12):
+            words[place] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    sets = [_shingles(text) for _, text in rows]
+    alike = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in range(80) for b in range(a + 1, 80)}
+    want = {pair: j for pair, j in alike.items() if j >= 0.8}
+    got = {(r[0], r[1]): r[2] for r in near_duplicate_pairs(spark.createDataFrame(rows, "article_id long, plain_text string")).collect()}
+    assert 0 < len(want) < len(alike) / 2 and len(got) >= 0.8 * len(want)
+    assert all(abs(want[pair] - j) < 1e-9 for pair, j in got.items())
