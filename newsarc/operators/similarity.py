@@ -8,14 +8,13 @@ The pipeline is the standard one for finding similar documents at scale:
 2. Units with identical shingle sets are collapsed to one representative (the
    smallest ``article_id``).  A group of exact copies, however large, then costs one
    row in the later steps; its own pairs all have similarity 1.
-3. Representatives get a MinHash signature; signatures are cut into bands, and units
-   sharing a band value become candidate pairs (one shuffle on the band key).
-4. Every candidate pair is verified with the exact Jaccard similarity of the two
+3. Clusters take their candidates from the rarest shingles of each set (:func:`rare_shingles`),
+   which misses no link and keeps texts apart that merely follow one template.
+4. Pairs are then looked for within each cluster: representatives get a MinHash signature; signatures are
+   cut into bands, and those sharing a band value become candidate pairs.
+5. Every candidate pair is verified with the exact Jaccard similarity of the two
    shingle sets, so no reported pair is below the threshold.
-5. Links are expanded back to the members of the collapsed groups.
-
-Clusters need every link, so they take their candidates from the rarest shingles of each
-set instead of from signatures (:func:`rare_shingles`).
+6. Links are expanded back to the members of the collapsed groups.
 """
 
 from __future__ import annotations
@@ -115,30 +114,30 @@ def collapse_identical(units: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def minhash_bands(reps: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """``(rep, n, parity, band, bucket, buckets)``: one row per band of each representative's MinHash signature.
+    """``(rep, component, n, parity, band, bucket, buckets)``: one row per band of each representative's MinHash signature.
 
     ``buckets`` holds all of the representative's band values, so a pair can tell
     which band it collides in first; ``n`` and ``parity`` tell what its set may be alike.
     """
-    signed = reps.select("rep", F.size("sh").alias("n"), minhash_signature(F.col("sh")).alias("sig"), set_parity(F.col("sh")).alias("parity"))
-    keyed = signed.select("rep", "n", "parity", F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                                                            lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows))).alias("buckets"))
-    return keyed.select("rep", "n", "parity", "buckets", F.posexplode("buckets").alias("band", "bucket"))
+    signed = reps.select("rep", "component", F.size("sh").alias("n"), minhash_signature(F.col("sh")).alias("sig"), set_parity(F.col("sh")).alias("parity"))
+    in_band = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))
+    keyed = signed.select("rep", "component", "n", "parity", in_band.alias("buckets"))
+    return keyed.select("rep", "component", "n", "parity", "buckets", F.posexplode("buckets").alias("band", "bucket"))
 
 
 def candidate_pairs(banded: DataFrame, threshold: float) -> DataFrame:
-    """``(a, b)`` with ``a < b``: representatives that share a band bucket, each pair once.
+    """``(a, b)`` with ``a < b``: representatives of one component that share a band bucket, each pair once.
 
     A pair is kept only in the first band where the two signatures collide, so a
     pair of near copies that collides in many bands is emitted once and needs no
     further de-duplicating shuffle.  Pairs that surely are less alike than ``threshold``, going by their sets'
     sizes and parities, are dropped here, before any set is read: texts written on one template meet often.
     """
-    left = banded.select(F.col("rep").alias("a"), F.col("n").alias("na"), F.col("parity").alias("pa"), F.col("buckets").alias("ba"), "band", "bucket")
-    right = banded.select(F.col("rep").alias("b"), F.col("n").alias("nb"), F.col("parity").alias("pb"), F.col("buckets").alias("bb"), "band", "bucket")
+    left = banded.select(F.col("rep").alias("a"), F.col("n").alias("na"), F.col("parity").alias("pa"), F.col("buckets").alias("ba"), "component", "band", "bucket")
+    right = banded.select(F.col("rep").alias("b"), F.col("n").alias("nb"), F.col("parity").alias("pb"), F.col("buckets").alias("bb"), "component", "band", "bucket")
     earlier = F.exists(F.sequence(F.lit(0), F.greatest(F.col("band") - 1, F.lit(0))),
                        lambda i: (i < F.col("band")) & (F.element_at("ba", i + 1) == F.element_at("bb", i + 1)))
-    return (left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b"))
+    return (left.join(right, ["component", "band", "bucket"]).where(F.col("a") < F.col("b"))
             .where(F.least("na", "nb") >= F.greatest("na", "nb") * threshold - 1e-6)
             .where(near_in_parity(F.col("pa"), F.col("pb"), F.col("na") + F.col("nb"), threshold))
             .where(~earlier).select("a", "b"))
@@ -158,12 +157,15 @@ def verified_links(reps: DataFrame, pairs: DataFrame, threshold: float) -> DataF
 def near_duplicate_pairs(articles: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``(article_id_a, article_id_b, jaccard)`` for near-copy pairs, ``a < b``.
 
-    The shingle table feeds several steps, so it is checkpointed once to the
+    Clusters are found first (:func:`exact_links`), so signatures are made and paired only of texts that have a near copy,
+    and only within a cluster.  The shingle table feeds several steps, so it is checkpointed once to the
     session's checkpoint folder instead of being recomputed for each.
     """
     ensure_checkpoint_dir(articles.sparkSession)
     reps, members = collapse_identical(unit_shingles(articles).checkpoint())
-    links = verified_links(reps, candidate_pairs(minhash_bands(reps), threshold), threshold)
+    clusters = connected_components(exact_links(reps, threshold)).withColumnRenamed("node", "rep")
+    linked = reps.join(clusters, "rep").checkpoint()
+    links = verified_links(linked, candidate_pairs(minhash_bands(linked), threshold), threshold)
     ma = members.select(F.col("article_id").alias("x"), F.col("rep").alias("a"))
     mb = members.select(F.col("article_id").alias("y"), F.col("rep").alias("b"))
     across = links.join(ma, "a").join(mb, "b").select("x", "y", "jaccard")
@@ -175,18 +177,25 @@ def near_duplicate_pairs(articles: DataFrame, threshold: float = 0.8) -> DataFra
 
 
 def rare_shingles(reps: DataFrame, threshold: float) -> DataFrame:
-    """``(rep, n, key)``: the shingles by which a set of ``n`` shingles can find every set it is linked with.
+    """``(rep, n, key, early)``: the shingles by which a set of ``n`` shingles can find every set it is linked with.
 
-    With the shingles of all sets in one order, rarest first, two sets of similarity ``threshold`` or more have
-    one in common among their first ``n - ceil(threshold * n) + 1``.  Shingles of a single set come first
-    and match nothing, so they only use up places.
+    With the shingles of all sets in one order, rarest first, the first one that two sets of similarity ``threshold`` or
+    more have in common is among the first ``n - ceil(threshold * n) + 1`` of the larger set and among the first
+    ``n - ceil(2 * threshold / (1 + threshold) * n) + 1`` of the smaller one, which are marked ``early``.  Texts written on one
+    template but less alike than ``threshold`` have shingles of their own in all early places, so they do not meet.
+    Shingles of a single set come first and match nothing, so they only use up places.
     """
     each = reps.select("rep", F.size("sh").alias("n"), F.explode("sh").alias("key"))
     shared = each.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > 1)
     ordered = each.join(shared, "key").groupBy("rep", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "key"))).alias("keys"))
-    needed = F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1
-    places = F.greatest(needed - (F.col("n") - F.size("keys")), F.lit(0)).cast("int")
-    return ordered.select("rep", "n", F.explode(F.slice("keys", 1, places)).alias("k")).select("rep", "n", "k.key")
+
+    def places(share: float) -> Column:
+        needed = F.col("n") - F.ceil(F.col("n") * share - 1e-9) + 1
+        return F.greatest(needed - (F.col("n") - F.size("keys")), F.lit(0)).cast("int")
+
+    found = ordered.select("rep", "n", places(2 * threshold / (1 + threshold)).alias("early"),
+                           F.posexplode(F.slice("keys", 1, places(threshold))).alias("place", "k"))
+    return found.select("rep", "n", "k.key", (F.col("place") < F.col("early")).alias("early"))
 
 
 def set_parity(shingles: Column, bits: int = 1024) -> Column:
@@ -211,6 +220,28 @@ def near_in_parity(one: Column, other: Column, n_both: Column, threshold: float,
     return places <= n_both * ((1 - threshold) / (1 + threshold)) + 1e-6
 
 
+def pairs_apart(placed: DataFrame, parities: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b)``: sets in different components that share a rare shingle and may be as alike as ``threshold``.
+
+    ``placed`` has the rows of :func:`rare_shingles` with each set's ``component``, ``parities`` each set's :func:`set_parity`.  The smaller
+    set of a pair has the shingle in an early place.  Members of a shingle's largest component are not paired with each other.
+    """
+    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("sets"))
+    mixed = (parts.groupBy("key").agg(F.max(F.struct("sets", "component")).alias("top"), F.count(F.lit(1)).alias("parts"))
+             .where(F.col("parts") > 1).select("key", F.col("top.component").alias("main")))
+    split = (placed.join(mixed, "key").withColumn("in_main", F.col("component") == F.col("main")).drop("main")
+             .join(parities, "rep").checkpoint())
+    smaller = split.where("early").select("key", F.col("rep").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"),
+                                          F.col("parity").alias("parity_a"), F.col("in_main").alias("main_a"))
+    met = smaller.where("not main_a").join(split, "key").unionByName(smaller.where("main_a").join(split.where("not in_main"), "key"))
+    return met.where(
+        (F.struct("n_a", "a") < F.struct("n", "rep"))
+        & (F.col("component") != F.col("of_a"))
+        & (F.col("n_a") >= F.col("n") * threshold - 1e-6)
+        & near_in_parity(F.col("parity"), F.col("parity_a"), F.col("n") + F.col("n_a"), threshold)
+    ).select("a", F.col("rep").alias("b")).distinct()
+
+
 def exact_links(reps: DataFrame, threshold: float) -> DataFrame:
     """``(a, b)`` links whose connected components are those of all links at ``threshold``.
 
@@ -224,22 +255,9 @@ def exact_links(reps: DataFrame, threshold: float) -> DataFrame:
     to_head = met.where(F.col("rep") > F.col("head")).select(F.col("head").alias("a"), F.col("rep").alias("b")).distinct()
     first = verified_links(reps, to_head, threshold).select("a", "b").checkpoint()
     found = connected_components(first).withColumnRenamed("node", "rep")
-    placed = (met.select("key", "rep", "n").join(found, "rep", "left")
-              .withColumn("component", F.coalesce("component", "rep")))
-    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("sets"))
-    mixed = (parts.groupBy("key").agg(F.max(F.struct("sets", "component")).alias("top"), F.count(F.lit(1)).alias("parts"))
-             .where(F.col("parts") > 1).select("key", F.col("top.component").alias("main")))
-    parity = reps.select("rep", set_parity(F.col("sh")).alias("parity"))
-    split = placed.join(mixed, "key").join(parity, "rep").checkpoint()
-    rest = split.where(F.col("component") != F.col("main")).select(
-        "key", F.col("rep").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"), F.col("parity").alias("parity_a"))
-    apart = rest.join(split, "key").where(
-        (F.col("component") != F.col("of_a"))
-        & ((F.col("component") == F.col("main")) | (F.col("rep") < F.col("a")))
-        & (F.least("n", "n_a") >= F.greatest("n", "n_a") * threshold - 1e-6)
-        & near_in_parity(F.col("parity"), F.col("parity_a"), F.col("n") + F.col("n_a"), threshold))
-    pairs = apart.select("a", F.col("rep").alias("b")).distinct()
-    return first.unionByName(verified_links(reps, pairs, threshold).select("a", "b"))
+    placed = met.drop("head").join(found, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    parities = reps.select("rep", set_parity(F.col("sh")).alias("parity"))
+    return first.unionByName(verified_links(reps, pairs_apart(placed, parities, threshold), threshold).select("a", "b"))
 
 
 def near_duplicate_clusters(articles: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -1,7 +1,9 @@
 import random
 import re
 
-from newsarc.operators.similarity import near_duplicate_clusters, near_duplicate_pairs
+from pyspark.sql import functions as F
+
+from newsarc.operators.similarity import near_duplicate_clusters, near_duplicate_pairs, pairs_apart, rare_shingles, set_parity, shingle_hashes, word_hashes
 from newsarc.sources import tables
 
 from .conftest import tables_dir
@@ -96,3 +98,34 @@ def test_pairs_of_texts_on_one_template(spark):
     got = {(r[0], r[1]): r[2] for r in near_duplicate_pairs(spark.createDataFrame(rows, "article_id long, plain_text string")).collect()}
     assert 0 < len(want) < len(alike) / 2 and len(got) >= 0.8 * len(want)
     assert all(abs(want[pair] - j) < 1e-9 for pair, j in got.items())
+
+
+def _from_template(count, own):
+    """Texts of 200 words that share all but a stretch of ``own`` words."""
+    return [(i, " ".join([f"own{i}x{k}" for k in range(own)] + [f"w{k}" for k in range(200 - own)])) for i in range(count)]
+
+
+def test_half_alike_texts_are_not_compared_with_each_other(spark):
+    # 40 own words of 200: the sets share 156 of 236 shingles.  10 own words: 186 of 206.
+    for own, compared in ((40, 0), (10, 300 * 299 // 2)):
+        texts = spark.createDataFrame(_from_template(300, own), "rep long, plain_text string")
+        reps = texts.select("rep", shingle_hashes(word_hashes(F.col("plain_text"))).alias("sh"))
+        placed = rare_shingles(reps, 0.8).withColumn("component", F.col("rep"))
+        assert pairs_apart(placed, reps.select("rep", set_parity(F.col("sh")).alias("parity")), 0.8).count() == compared
+
+
+def test_clusters_of_texts_on_one_template(spark):
+    random.seed(8)
+    rows = []
+    for i in range(90):
+        words = [f"w{k}" for k in range(150 + i % 3 * 15)]
+        for place in random.sample(range(150), i % 10):
+            words[place] = f"own{i % 30}"
+        rows.append((i, " ".join(words)))
+    sets = [_shingles(text) for _, text in rows]
+    smallest = list(range(90))
+    for _ in range(90):  # hand the smallest id on along the links until nothing changes
+        smallest = [min(smallest[b] for b in range(90) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])) for a in range(90)]
+    want = {i: c for i, c in enumerate(smallest) if smallest.count(c) > 1}
+    got = near_duplicate_clusters(spark.createDataFrame(rows, "article_id long, plain_text string")).collect()
+    assert {r["article_id"]: r["cluster_id"] for r in got} == want and len(set(smallest)) > 1
