@@ -5,11 +5,12 @@
    ends.  Sketches merge by the larger register, and equal registers are as likely as the sets are alike.
 2. Texts with the same words are one node, so a group of exact copies costs one row from here on.
 3. Registers are banded; nodes that agree in a whole band meet in a bucket.
-4. Each node is first compared with the smallest node of its buckets only.  Where a bucket then still
-   holds several components, their members are compared with each other, so a link between
-   different texts is not lost and a large group of near copies never becomes all its pairs.
-5. Pairs whose sets surely differ too much, going by the parity of their shingles on 1024 bits, are left out.
-   Before texts are compared, the joint likelihood of the two sketches must allow the wanted similarity.
+4. Each node is first compared with the smallest node of its buckets only, so a large group of near copies
+   never becomes all its pairs.
+5. Where a bucket then still holds several components, two of its members become a pair if they also share one of their
+   rarest shingles, as any two sets that are alike enough do.  Texts that only follow one template share none, so they are
+   not compared with each other however many they are.
+6. Before texts are compared, the joint likelihood of the two sketches must allow the wanted similarity.
    What is left is confirmed on the whole shingle sets.
 
 Two sets at the threshold of 0.8 miss each other in all bands once in eight million cases.
@@ -18,7 +19,6 @@ Two sets at the threshold of 0.8 miss each other in all bands once in eight mill
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from newsarc.llm.staging import staged
 from newsarc.llm.words import hash_words, mixed, run_hashes, split_words
 from newsarc.operators.graph import connected_components
+from newsarc.operators.similarity import pairs_apart
+from newsarc.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 40, 5
 REGISTERS = BANDS * ROWS
@@ -37,9 +39,8 @@ BASE = 1.02
 #: Scales the hash values so that registers of one-element sets are not cut off.
 RATE = 20.0
 LARGEST = 4095
-#: Members of a bucket become a pair only if the lowest PLANES bits differ in no more registers than this.  At the
-#: threshold they differ in 37 on average, in more than 63 once in half a million cases.
-PLANES, DIFFERENT = 4, 63
+#: How common a shingle is, is told by the number of shingles that fall in the same of so many slots.
+SLOTS = 1 << 14
 #: Each shingle flips one of so many bits of its set's parity.
 PARITY_BITS = 1024
 #: A pair is dropped unread if its sketches are less likely than this (in log units, five standard deviations).
@@ -97,34 +98,42 @@ def band_keys(sketches: Column) -> Column:
     return F.pandas_udf(keys, "array<long>")(sketches)
 
 
-def bit_planes(sketches: Column) -> Column:
-    """The lowest bits of the registers: for each of PLANES places, the bits of all registers in four whole numbers."""
+def slot_counts(texts: DataFrame, length: int) -> np.ndarray:
+    """How many shingles of the sets of all ``texts`` fall in each of the SLOTS."""
 
-    def packed(batch: pd.Series) -> pd.Series:
-        values = np.frombuffer(b"".join(batch), "<u2").reshape(-1, 1, REGISTERS)
-        bits = (values >> np.arange(PLANES, dtype=np.uint16)[None, :, None] & 1).astype(np.uint8)
-        words = np.packbits(np.pad(bits, ((0, 0), (0, 0), (0, 256 - REGISTERS))), axis=2).reshape(len(batch), -1)
-        return pd.Series(list(words.view(np.int64)))
+    def counted(batches):
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(total, (shingle_set(text, length) % np.uint64(SLOTS)).astype(np.int64), 1)
+        slots = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": slots, "shingles": total[slots]})
 
-    return F.pandas_udf(packed, "array<long>")(sketches)
+    summed = texts.select("text").mapInPandas(counted, "slot long, shingles long").groupBy("slot").agg(F.sum("shingles").alias("shingles"))
+    counts = np.zeros(SLOTS, np.int64)
+    for slot, shingles in summed.collect():  # SLOTS rows at most
+        counts[slot] = shingles
+    return counts
 
 
-def differing_registers(one: Column, other: Column) -> Column:
-    """How many registers differ, going by their bit planes."""
-
-    def differing(part: int) -> Column:
-        return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), (one[i].bitwiseXOR(other[i]) for i in range(part, 4 * PLANES, 4))))
-
-    return sum((differing(part) for part in range(1, 4)), differing(0))
+def rarest_shingles(text: Column, counts: np.ndarray, length: int, percent: int) -> Column:
+    """Struct of early and keys: the shingles by which a set finds all sets that are alike by ``percent``, rarest first.
 
+    All sets are in one order, so two sets that are alike enough have a shingle in common among the keys of the larger set and the
+    first ``early`` keys of the smaller one.
+    """
 
-def near_in_parity(one: Column, other: Column, n_both: Column, percent: int) -> Column:
-    """False only if two sets surely share less than ``percent``, given their parities and the sum of their sizes.
+    def ordered(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            shingles = shingle_set(text, length)
+            n = len(shingles)
+            order = np.lexsort((shingles, counts[(shingles % np.uint64(SLOTS)).astype(np.int64)]))
+            alone, smaller = n + (-percent * n // 100) + 1, n + (-2 * percent * n // (100 + percent)) + 1
+            rows.append((smaller, shingles[order[:alone]].view(np.int64)))
+        return pd.DataFrame(rows, columns=["early", "keys"])
 
-    A shingle of one set alone changes one bit, so the sets differ in at least as many shingles as their parities in bits.
-    """
-    bits = sum((F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(1, PARITY_BITS // 64)), F.bit_count(one[0].bitwiseXOR(other[0])))
-    return bits * (100 + percent) <= n_both * (100 - percent)
+    return F.pandas_udf(ordered, "early int, keys array<long>")(text)
 
 
 def may_be_alike(one: Column, other: Column, n_one: Column, n_other: Column, percent: int) -> Column:
@@ -162,8 +171,8 @@ def overlap(one: Column, other: Column, length: int) -> Column:
     return F.pandas_udf(compared, "shared long, united long")(one, other)
 
 
-def _compared(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """Those of the (low, high) pairs that may be alike, with their distance and whether they are linked."""
+def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """The linked ones among the (low, high) pairs."""
     of_low = nodes.select(F.col("node").alias("low"), F.col("n_shingles").alias("n_low"), F.col("registers").alias("r_low"))
     of_high = nodes.select(F.col("node").alias("high"), F.col("n_shingles").alias("n_high"), F.col("registers").alias("r_high"))
     likely = (
@@ -175,8 +184,7 @@ def _compared(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int,
     text_high = texts.select(F.col("node").alias("high"), F.col("text").alias("t_high"))
     both = staged(likely, "near-pairs").join(text_low, "low").join(text_high, "high")
     sizes = both.select("low", "high", overlap(F.col("t_low"), F.col("t_high"), length).alias("o"))
-    distance, linked = 1 - F.col("o.shared") / F.col("o.united"), 100 * F.col("o.shared") >= percent * F.col("o.united")
-    return staged(sizes.select("low", "high", distance.alias("distance"), linked.alias("linked")), "near-compared")
+    return staged(sizes.where(100 * F.col("o.shared") >= percent * F.col("o.united")).select("low", "high"), "near-linked")
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -187,6 +195,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     blank text has no shingles, is linked with nothing and is kept.  Rows that repeat a
     doc_id are each reported, with the same component.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     single = docs.select("doc_id", sketch(F.col("text"), length).alias("s")).select("doc_id", "s.*")
     sketches = staged(single, "near-sketches")
     worded = sketches.where("n_shingles > 0")
@@ -206,35 +215,20 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
 
     to_head = shared.where(near_in_size("n_shingles", "head.n_shingles") & (F.col("node") > F.col("head.node")))
     to_head = staged(to_head.select(F.col("head.node").alias("low"), F.col("node").alias("high")).distinct(), "near-heads")
-    compared = _compared(to_head, nodes, texts, length, percent)
-    found = staged(connected_components(compared.where("linked").select("low", "high")), "near-components")
-
-    # Members of a bucket know their distance from its head.  By the triangle inequality two of them can only be
-    # linked if these distances are near each other.  Two that meet in several buckets are a pair in the first of them.
-    from_head = compared.select(F.col("low").alias("head"), F.col("high").alias("node"), "distance")
-    placed = shared.select("bucket", "node", "n_shingles", F.col("head.node").alias("head")).join(from_head, ["head", "node"], "left")
-    placed = placed.drop("head").join(found, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("members"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("parts"))
-    bits = nodes.select("node", "bands", "parity", bit_planes(F.col("registers")).alias("bits"))
-    split = staged(placed.join(largest.where("parts > 1").select("bucket", F.col("top.component").alias("main")), "bucket").join(bits, "node"), "near-split")
-    others = split.where("component <> main").select(
-        "bucket", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_a"), F.col("bits").alias("bits_a"),
-        F.col("bands").alias("bands_a"), F.col("parity").alias("parity_a"), F.col("distance").alias("distance_a"),
-    )
-    apart = others.join(split, "bucket").where(
-        (F.col("component") != F.col("of_a"))
-        & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("a")))
-        & near_in_size("n_shingles", "n_a")
-        & F.coalesce(F.abs(F.col("distance") - F.col("distance_a")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-        & (differing_registers(F.col("bits"), F.col("bits_a")) <= DIFFERENT)
-        & near_in_parity(F.col("parity"), F.col("parity_a"), F.col("n_shingles") + F.col("n_a"), percent)
-        & (F.array_intersect("bands", "bands_a")[0] == F.col("bucket"))
-    )
-    apart = apart.select(F.least("a", "node").alias("low"), F.greatest("a", "node").alias("high"))
-    more = _compared(apart.join(to_head, ["low", "high"], "left_anti"), nodes, texts, length, percent)
-    more = more.where("linked").select("low", "high")
+    found = staged(connected_components(_linked(to_head, nodes, texts, length, percent)), "near-components")
+
+    placed = shared.select("bucket", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed_up = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    apart = staged(placed.join(mixed_up, "bucket").select("node", "component").distinct().join(texts, "node"), "near-apart")
+    rarest = rarest_shingles(F.col("text"), slot_counts(apart, length), length, percent)
+    keyed = apart.select("node", "component", rarest.alias("r")).select("node", "component", "r.early", F.posexplode("r.keys").alias("place", "key"))
+    keyed = staged(keyed.select("node", "component", "key", (F.col("place") < F.col("early")).alias("early")), "near-keys")
+    sizes = nodes.select(F.col("node").alias("rep"), F.col("n_shingles").alias("n"))
+    pairs = pairs_apart(keyed.withColumnRenamed("node", "rep").join(sizes, "rep"), nodes.select(F.col("node").alias("rep"), "parity"), percent / 100)
+    pairs = pairs.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).join(to_head, ["low", "high"], "left_anti")
+    bands_low, bands_high = (nodes.select(F.col("node").alias(end), F.col("bands").alias(f"bands_{end}")) for end in ("low", "high"))
+    met = pairs.join(bands_low, "low").join(bands_high, "high").where(F.arrays_overlap("bands_low", "bands_high")).select("low", "high")
+    more = _linked(met, nodes, texts, length, percent)
     joined = found.where("node <> component").select(F.col("component").alias("low"), F.col("node").alias("high")).unionByName(more)
     final = staged(connected_components(joined), "near-components")
 

@@ -70,6 +70,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_near_duplicates_among_texts_on_one_template(spark):
+    random.seed(4)
+    rows = []
+    for doc in range(120):
+        own = 30 if doc % 3 else random.randint(0, 24)
+        words = [f"own{doc // 2 if doc % 5 == 0 else doc}x{i}" for i in range(own)] + [f"w{i}" for i in range(150 - own + doc % 7)]
+        rows.append((doc, " ".join(words), None))
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(_docs(spark, rows), length=4).collect()}
+    assert found == _brute_components(rows, 4)
+    assert 20 < len({component for _, component in found.values()}) < 120
+
+
 def test_near_duplicates_of_odd_documents(spark, odd_docs):
     assert sorted(r["doc_id"] for r in drop_near_duplicates(odd_docs).collect()) == [1, 2, 3, 4, 4, 5]
     assert near_duplicates(odd_docs.limit(0)).count() == 0
