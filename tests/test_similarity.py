@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from newsarc.operators.similarity import near_duplicate_clusters, near_duplicate_pairs, pairs_apart, rare_shingles, set_parity, shingle_hashes, word_hashes
+from newsarc.operators.similarity import near_duplicate_clusters, near_duplicate_pairs, pairs_apart, rare_shingles, set_parity, shingle_hashes, verified_links, word_hashes
 from newsarc.sources import tables
 
 from .conftest import tables_dir
@@ -129,3 +129,14 @@ def test_clusters_of_texts_on_one_template(spark):
     want = {i: c for i, c in enumerate(smallest) if smallest.count(c) > 1}
     got = near_duplicate_clusters(spark.createDataFrame(rows, "article_id long, plain_text string")).collect()
     assert {r["article_id"]: r["cluster_id"] for r in got} == want and len(set(smallest)) > 1
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shingle_sets_are_not_broadcast_to_compare_pairs(spark):
+    reps = spark.createDataFrame([(1, [1, 2, 3]), (2, [1, 2, 3, 4]), (3, [7, 8, 9])], "rep long, sh array<long>")
+    links = verified_links(reps, spark.createDataFrame([(1, 2), (1, 3)], "a long, b long"), 0.7)
+    assert "Broadcast" not in _plan(links)
+    assert [tuple(r) for r in links.collect()] == [(1, 2, 0.75)]
