@@ -140,3 +140,10 @@ def test_shingle_sets_are_not_broadcast_to_compare_pairs(spark):
     links = verified_links(reps, spark.createDataFrame([(1, 2), (1, 3)], "a long, b long"), 0.7)
     assert "Broadcast" not in _plan(links)
     assert [tuple(r) for r in links.collect()] == [(1, 2, 0.75)]
+
+
+def test_exploded_shingles_are_not_broadcast(spark):
+    reps = spark.createDataFrame([(1, [1, 2, 3]), (2, [1, 2, 3, 4]), (3, [7, 8, 9])], "rep long, sh array<long>")
+    rare = rare_shingles(reps, 0.5)
+    assert "Broadcast" not in _plan(rare)
+    assert {r["rep"] for r in rare.collect()} == {1, 2}
