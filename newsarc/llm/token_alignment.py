@@ -7,7 +7,8 @@ group, each place where a token begins is one overlap of an A token and a B toke
 
 How good a link is depends on the whole corpus: how many links hold the same two ids.  Texts are aligned in blocks
 that list each of their id pairs once, so that only distinct pairs are shuffled to be counted, and the
-counts come back to the blocks the same way.
+counts come back to the blocks the same way.  Each text stays a row of its own: a task reads many rows at a time, so
+rows as large as a block would fill its memory.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,8 +32,8 @@ BLOCK_CHARS = 1_000_000
 #: A pair of ids is one number: A's id times this, plus B's id.
 B_IDS = 1 << 20
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
-BLOCK = """n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>,
-    n_pairs array<int>, spots array<int>, often array<int>, pairs array<long>, times array<long>"""
+TEXT_COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
+BLOCK_COLUMNS = "block long, spots array<int>, often array<int>, pairs array<long>, times array<long>"
 
 
 class Vocabularies:
@@ -88,10 +90,10 @@ def written_groups(a_ids: np.ndarray, b_ids: np.ndarray, a_groups: np.ndarray, b
 
 
 def align_block(doc_ids: list, texts: list[str], vocabularies: Vocabularies) -> dict[str, list]:
-    """The columns ``BLOCK`` for some whole texts.
+    """A row for each of some whole texts: ``TEXT_COLUMNS`` and, but for the number of the block, ``BLOCK_COLUMNS``.
 
-    ``pairs`` are the distinct id pairs of all links and ``times`` their numbers.  Each text has ``n_pairs`` entries in
-    ``spots`` (positions in ``pairs``) and ``often`` (its links that hold the pair).
+    ``pairs`` are the distinct id pairs of all links and ``times`` their numbers; only the first text's row holds them.
+    ``spots`` are the positions in ``pairs`` of the text's own pairs, ``often`` its links that hold each.
     """
     encoded = vocabularies.encode(texts)
     a_ids, b_ids = (np.concatenate([ids[side] for ids in encoded]) for side in (0, 1))
@@ -109,43 +111,47 @@ def align_block(doc_ids: list, texts: list[str], vocabularies: Vocabularies) ->
     token_ends = [0, *(a_ends + b_ends).tolist()]
     groups = ["".join(written[a:b])[:-1] for a, b in zip(token_ends, token_ends[1:])]
     counts = {name: np.diff(ends, prepend=0) for name, ends in zip(MEASURES, (a_ends, b_ends, group_ends, link_ends))}
+    cuts, others = np.searchsorted(own_text, np.arange(1, len(texts))), [None] * (len(texts) - 1)
     return {"doc_id": doc_ids, **counts, "groups_sha256": [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups],
-            "n_pairs": np.bincount(own_text, minlength=len(texts)), "spots": spots, "often": often,
-            "pairs": pairs, "times": np.bincount(spots, often, len(pairs)).astype(np.int64)}
+            "spots": np.split(spots, cuts), "often": np.split(often, cuts),
+            "pairs": [pairs, *others], "times": [np.bincount(spots, often, len(pairs)).astype(np.int64), *others]}
 
 
-def aligned_blocks(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
-    """One row per block of documents, as ``align_block`` describes it."""
+def aligned_texts(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
+    """One row per document, as ``align_block`` describes it, with the number of its ``block``."""
 
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabularies = None
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabularies, block = None, TaskContext.get().partitionId() << 32
         for batch in batches:
             vocabularies = vocabularies or Vocabularies(bpe_file, piece_file)
             texts = batch["text"].fillna("")
             for _, part in texts.groupby(texts.str.len().cumsum() // BLOCK_CHARS):
-                row = align_block(batch["doc_id"][part.index].tolist(), part.tolist(), vocabularies)
-                yield pd.DataFrame({name: [values] for name, values in row.items()})
+                yield pd.DataFrame(align_block(batch["doc_id"][part.index].tolist(), part.tolist(), vocabularies)).assign(block=block)
+                block += 1
 
-    fields = T._parse_datatype_string(BLOCK).fields
-    return docs.select("doc_id", "text").mapInPandas(blocks, T.StructType([T.StructField("doc_id", T.ArrayType(docs.schema["doc_id"].dataType)), *fields]))
+    fields = T._parse_datatype_string(f"{TEXT_COLUMNS}, {BLOCK_COLUMNS}").fields
+    return docs.select("doc_id", "text").mapInPandas(rows, T.StructType([docs.schema["doc_id"], *fields]))
 
 
-def link_sums(n_pairs: Column, spots: Column, often: Column, counts: Column, best: Column) -> Column:
-    """For each text of a block: how many of its links hold the most frequent pair of their B id, and the sum of all counts."""
+def with_link_sums(texts: DataFrame, told: DataFrame) -> DataFrame:
+    """``texts`` with ``n_best``, how many links hold the most frequent pair of their B id, and ``count_sum``, the sum of all links' counts.
 
-    def summed(*columns: pd.Series) -> pd.DataFrame:
-        rows = []
-        for sizes, at, times, count, is_best in zip(*columns):
-            of_text, times = np.repeat(np.arange(len(sizes)), sizes), np.asarray(times, np.int64)
-            at = np.asarray(at, np.int64)
-            sums = np.zeros((2, len(sizes)), np.int64)
-            if len(at):
-                np.add.at(sums[0], of_text, times * np.asarray(is_best, np.int64)[at])
-                np.add.at(sums[1], of_text, times * np.asarray(count, np.int64)[at])
-            rows.append(tuple(sums))
-        return pd.DataFrame(rows, columns=["n_best", "count_sum"])
+    ``told`` has the ``count`` of each pair of the block ``of_block``, by its position ``at``, and whether it is the ``best`` of its B id.
+    """
+
+    def summed(texts: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        told = told.sort_values("at")
+        of_text = np.repeat(np.arange(len(texts)), texts["spots"].map(len))
+        at, often = np.concatenate(texts["spots"].tolist()), np.concatenate(texts["often"].tolist()).astype(np.int64)
+        sums = np.zeros((2, len(texts)), np.int64)
+        if len(at):
+            np.add.at(sums[0], of_text, often * told["best"].to_numpy(np.int64)[at])
+            np.add.at(sums[1], of_text, often * told["count"].to_numpy(np.int64)[at])
+        return texts.drop(columns=["block", "spots", "often"]).assign(n_best=sums[0], count_sum=sums[1])
 
-    return F.pandas_udf(summed, "n_best array<long>, count_sum array<long>")(n_pairs, spots, often, counts, best)
+    kept = [field for field in texts.schema if field.name not in ("block", "spots", "often")]
+    schema = T.StructType([*kept, T.StructField("n_best", T.LongType()), T.StructField("count_sum", T.LongType())])
+    return texts.groupBy("block").cogroup(told.groupBy("of_block")).applyInPandas(summed, schema)
 
 
 def align_tokenizers(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
@@ -156,16 +162,13 @@ def align_tokenizers(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFra
     ``count_sum`` sums the frequencies of all links' pairs.  ``groups_sha256`` is a digest of the ids by group.
     A null or empty text, and one that B does not keep as it is, has no tokens: zeros and an empty digest.
     """
-    blocks = staged(aligned_blocks(docs, bpe_file, piece_file).withColumn("block", F.monotonically_increasing_id()), "aligned-blocks")
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("at", "pair")).select("block", "at", "pair.*")
+    texts = staged(aligned_texts(docs, bpe_file, piece_file), "aligned-texts")
+    listed = texts.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("at", "pair")).select("block", "at", "pair.*")
     counts = listed.groupBy("pairs").agg(F.sum("times").alias("count"))
     of_b = Window.partitionBy(F.col("pairs") % B_IDS)
     counts = staged(counts.withColumn("best", F.col("count") == F.max("count").over(of_b)), "aligned-pairs")
-    told = listed.join(counts, "pairs").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", "count", "best"))).alias("told"))
-    sums = link_sums(F.col("n_pairs"), F.col("spots"), F.col("often"), F.coalesce("told.count", F.array()), F.coalesce("told.best", F.array()))
-    per_block = blocks.join(told, "block", "left").withColumn("sums", sums)
-    rows = per_block.select(F.inline(F.arrays_zip("doc_id", *MEASURES, F.col("sums.n_best"), F.col("sums.count_sum"), "groups_sha256")))
-    return rows.toDF("doc_id", *MEASURES, "n_best", "count_sum", "groups_sha256")
+    told = listed.join(counts, "pairs").select(F.col("block").alias("of_block"), "at", "count", "best")
+    return with_link_sums(texts.drop("pairs", "times"), told).select("doc_id", *MEASURES, "n_best", "count_sum", "groups_sha256")
 
 
 def alignment_report(spark, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

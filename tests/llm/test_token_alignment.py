@@ -4,7 +4,7 @@ import hashlib
 import os
 from collections import Counter
 
-from newsarc.llm.token_alignment import align_tokenizers
+from newsarc.llm.token_alignment import align_tokenizers, aligned_texts
 
 
 def _intervals(pieces):
@@ -63,3 +63,12 @@ def test_alignment_of_odd_documents(spark, odd_docs):
     assert sorted(row["doc_id"] for row in found) == [1, 2, 3, 4, 4, 5, 6]
     assert {row["n_links"] for row in found if row["doc_id"] < 3} == {0}
     assert align_tokenizers(odd_docs.limit(0), *files).count() == 0
+
+
+def test_texts_aligned_together_stay_rows_of_their_own(spark):
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    docs = spark.createDataFrame([(i, f"text number {i} of many") for i in range(40)], "doc_id long, text string").coalesce(1)
+    rows = aligned_texts(docs, *files).collect()
+    assert sorted(row["doc_id"] for row in rows) == list(range(40))
+    assert len({row["block"] for row in rows}) == 1 and sum(row["pairs"] is not None for row in rows) == 1
+    assert max(len(row["spots"]) for row in rows) < 20
