@@ -120,8 +120,17 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     ``versions`` has doc_id, text, edited and following; null texts count as empty.  Returned are doc_id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited and near_next.
     """
+    columns = "fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+
+    def compared(texts: pd.Series, edited: pd.Series, following: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, version, successor in zip(texts, edited, following):
+            own, other = fingerprint(text), fingerprint(version)
+            rows.append((encoded(own), encoded(other), likeness(own, other), likeness(own, fingerprint(successor))))
+        return pd.DataFrame(rows, columns=["fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+
+    # One function does it all, as each further one that reads its results keeps a Python process and the rows' texts in memory.
     marked = versions.select(
         "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"), F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
-        fingerprints(F.col("text")).alias("fingerprint"), fingerprints(F.col("edited")).alias("edited_fingerprint"), fingerprints(F.col("following")).alias("next"))
-    near = {f"near_{name}": containment(F.col("fingerprint"), F.col(column)) for name, column in (("edited", "edited_fingerprint"), ("next", "next"))}
-    return marked.withColumns(near).drop("next")
+        F.pandas_udf(compared, columns)("text", "edited", "following").alias("found"))
+    return marked.select("doc_id", "n_chars", "edited_sha256", "found.*")
