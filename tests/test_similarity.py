@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from newsarc.operators.similarity import near_duplicate_clusters, near_duplicate_pairs, pairs_apart, rare_shingles, set_parity, shingle_hashes, verified_links, word_hashes
+from newsarc.operators.similarity import near_duplicate_clusters, near_duplicate_pairs, pairs_apart, rare_shingles, set_parity, shingle_hashes, unit_shingles, verified_links, word_hashes
 from newsarc.sources import tables
 
 from .conftest import tables_dir
@@ -147,3 +147,18 @@ def test_exploded_shingles_are_not_broadcast(spark):
     rare = rare_shingles(reps, 0.5)
     assert "Broadcast" not in _plan(rare)
     assert {r["rep"] for r in rare.collect()} == {1, 2}
+
+
+def test_shingles_are_made_once(spark):
+    articles = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e"), (3, "a b c d"), (4, ""), (5, None)], "article_id long, plain_text string")
+    units = unit_shingles(articles)
+    assert _plan(units).count("ArrowEvalPython") == 1
+    assert {r["article_id"]: len(r["sh"]) for r in units.collect()} == {1: 2, 2: 1}
+
+
+def test_tables_with_a_row_an_article_are_not_broadcast(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    articles = spark.createDataFrame([(1, text), (2, text + " end"), (3, "another text that stands alone")], "article_id long, plain_text string")
+    clusters = near_duplicate_clusters(articles)
+    assert "Broadcast" not in _plan(clusters)
+    assert {tuple(r) for r in clusters.collect()} == {(1, 1, 2), (2, 1, 2)}
