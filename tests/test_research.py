@@ -108,6 +108,14 @@ def test_publisher_directory(spark):
     assert found == {("a.de", 2, 3, "Germany", "de", day(1), day(5)), ("www.a.com", 1, 1, None, None, day(2), day(2))}
 
 
+def test_syndication_flow_does_not_broadcast_articles(spark, scratch_dir):
+    story = " ".join(f"word{i}" for i in range(60))
+    _articles(spark, *({"article_id": i, "publisher": f"{i}.de", "plain_text": story, "crawl_ts": dt.datetime(2020, 1, i)} for i in (1, 2))).write.parquet(f"{scratch_dir}/articles")
+    flow = syndication_flow(spark.read.parquet(f"{scratch_dir}/articles"))
+    assert "Broadcast" not in flow._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in flow.collect()] == [("1.de", "2.de", 1, 1, 24.0)]
+
+
 def test_syndication_flow(spark):
     story = " ".join(f"word{i}" for i in range(60))
     hour = lambda n: dt.datetime(2020, 1, 1, n)
