@@ -16,20 +16,24 @@ from newsarc.llm.packing import pack_documents
 from newsarc.llm.secrets import mask_documents
 from newsarc.llm.staging import staged
 from newsarc.llm.toxicity import drop_toxic
+from newsarc.session import small_batches
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop toxic documents, as learned from the labelled ones."""
+    small_batches(spark)
     return drop_toxic(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Mask secrets in the texts; every document stays."""
+    small_batches(spark)
     return mask_documents(docs)
 
 
@@ -40,6 +44,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids in pieces that fill sequences of 1024."""
+    small_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

@@ -50,7 +50,7 @@ class ToxicityModel:
 
         class Cache(dict):
             def __missing__(self, word: str) -> float:
-                if len(self) > 1_000_000:
+                if len(self) > 100_000:
                     self.clear()
                 value = self[word] = sum(weights.get(f, 0.0) for f in word_features(word))
                 return value
@@ -168,9 +168,10 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     A null, empty or sentence-free text scores 0 and has no sentences.
     """
 
-    def scored(texts: pd.Series) -> pd.DataFrame:
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         weight_of = model.word_weights()
-        return pd.DataFrame([model.sentences(text, weight_of) for text in texts], columns=["score", "sentences"])
+        for texts in batches:
+            yield pd.DataFrame([model.sentences(text, weight_of) for text in texts], columns=["score", "sentences"])
 
     return F.pandas_udf(scored, "score double, sentences array<struct<start:int,end:int,score:double>>")(text)
 

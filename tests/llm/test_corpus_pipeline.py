@@ -41,3 +41,14 @@ def test_pipeline_output(spark, scratch_dir):
             decoded = tokenizer.decode(texts[doc_id][0][:-1], skip_special_tokens=False)
             assert keys[doc_id] not in decoded and decoded.startswith(text[: text.index("password")])
     assert (packed.groupby("sequence_id")["length"].sum() < 1024).sum() <= 1
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    for own, used in ((None, "1000"), ("70", "70")):
+        session = spark.newSession()
+        if own:
+            session.conf.set(setting, own)
+        docs = session.createDataFrame([(1, "a text")], "doc_id long, text string")
+        assert corpus_pipeline.without_secrets(session, docs, "").first()["text"] == "a text"
+        assert session.conf.get(setting) == used
